@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goldleaf.functions.text import clean, utrim
+from goldleaf.functions.text import is_blank, utrim
 from goldleaf.sources.layout import MIN_COLUMNS
 from goldleaf.sources.tables import Tables
 
@@ -41,7 +41,7 @@ def active_companies(t: Tables) -> DataFrame:
 
 def file_company(files: DataFrame) -> DataFrame:
     """Files with their trimmed company code and upper-cased entity."""
-    return files.withColumn("company_cd", clean("group_company_cd")).withColumn(
+    return files.withColumn("company_cd", utrim("group_company_cd")).withColumn(
         "entity", F.upper("target_entity")
     )
 
@@ -58,7 +58,7 @@ def company_gate(t: Tables) -> DataFrame:
     j = files.join(comp, "company_cd", "left")
     known = F.col("c_active") & F.col("c_name").isNotNull()
     status = (
-        F.when(F.col("company_cd").isNull(), F.lit(MISSING_COLUMN))
+        F.when(is_blank("company_cd"), F.lit(MISSING_COLUMN))
         .when(F.coalesce(known, F.lit(False)), F.lit("OK"))
         .otherwise(F.lit(MAPPING_NOT_FOUND))
     )
@@ -114,7 +114,7 @@ def file_audit(t: Tables) -> DataFrame:
         .when(F.col("entity") == "EVENT", F.lit(MIN_COLUMNS["EVENT"]))
     )
     error_cd = (
-        F.when(F.col("company_cd").isNull(), F.lit(MISSING_COLUMN))
+        F.when(is_blank("company_cd"), F.lit(MISSING_COLUMN))
         .when(~known, F.lit(MAPPING_NOT_FOUND))
         .when(~F.col("entity").isin("PRODUCT", "EVENT"), F.lit(INVALID_INPUT))
         .when(
