@@ -83,3 +83,28 @@ def reformat_date(c: Column | str, pattern: str) -> Column:
     c = col_of(c)
     parsed = F.try_to_timestamp(utrim(c), F.lit(pattern))
     return F.coalesce(F.date_format(parsed, "yyyy-MM-dd"), c)
+
+
+# Column standardisation steps by name; each maps (column, argument) to a column.
+STEP_FUNCTIONS = {
+    "trim": lambda c, arg: utrim(c),
+    "upper": lambda c, arg: upper_invariant(c),
+    "blank_to_null": lambda c, arg: blank_to_null(c),
+    "reformat_date": lambda c, arg: reformat_date(c, arg),
+}
+
+
+def standardize(c: Column | str, steps: list[tuple[str, str | None]] | None) -> Column:
+    """Apply configured steps to a cell left to right; no steps means trim.
+
+    Steps are rule data, ``(name, argument)`` pairs; an unknown step name is a
+    configuration error. Null stays null through every step.
+    """
+    out = col_of(c)
+    if not steps:
+        return utrim(out)
+    for name, arg in steps:
+        if name not in STEP_FUNCTIONS:
+            raise ValueError(f"unknown standardisation step: {name}")
+        out = STEP_FUNCTIONS[name](out, arg)
+    return out

@@ -62,7 +62,7 @@ def number_grade(c: Column | str) -> tuple[Column, Column, Column]:
 
 def master_price(value_num: Column) -> Column:
     """A parsed number as a master price: ``decimal(12,2)``, null when 10^10 or more."""
-    return F.when(F.abs(value_num) < F.lit(10**10), value_num.cast(MASTER_NUMBER_TYPE))
+    return F.when(F.abs(value_num) < F.lit(10**10), value_num.try_cast(MASTER_NUMBER_TYPE))
 
 
 def price_overflows(value_num: Column) -> Column:

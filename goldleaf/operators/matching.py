@@ -77,7 +77,7 @@ def _deletion_keys(c: Column) -> Column:
     n = F.length(c)
     dels = F.transform(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.concat(F.substring(c, 1, 0).alias("x") if False else c.substr(F.lit(1), i - 1), c.substr(i + 1, n)),
+        lambda i: F.concat(c.substr(F.lit(1), i - 1), c.substr(i + 1, n)),
     )
     return F.array_distinct(F.concat(F.array(c), F.when(n > 0, dels).otherwise(F.array().cast("array<string>"))))
 
@@ -190,40 +190,88 @@ def synonym_dictionary(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------- colour tokens
 
 
+def _token_pattern(tokens: list[str]) -> str:
+    """A case-insensitive alternation of quoted tokens, longest first.
+
+    Java's regex engine tries alternatives in order, so at each position the
+    longest token that starts there wins; a scan with this pattern is the
+    left-to-right longest-match tokenizer.
+    """
+    ordered = sorted(set(tokens), key=lambda s: (-len(s), s))
+    if not ordered:
+        return "(?!)"
+    return "(?iu)(?:" + "|".join("\\Q" + tok.replace("\\E", "\\E\\\\E\\Q") + "\\E" for tok in ordered) + ")"
+
+
 def token_route(records: DataFrame, t: Tables, group: str = "COLOR", cell: str = "dial_color") -> DataFrame:
     """Split run-together colour text into dictionary tokens, left to right.
 
-    Per company, the tokens (item codes plus the company's crosswalk
-    aliases) form one case-insensitive alternation, longest first, so the
-    regex engine takes the longest token starting at each position; the
-    text left between matches is the unmatched remainder. The per-company
-    pattern is a column from a broadcast join, evaluated inside the JVM.
+    Tokens are the group's active item codes plus each company's crosswalk
+    aliases of active items. The token rows are rule data: they are read on
+    the driver once and become one pattern per company, held in a small
+    broadcast table. The scan (``regexp_extract_all``) and the leftover text
+    (``regexp_replace``) run inside the JVM on each record; matched tokens
+    are mapped back to items with a broadcast join on (company, lower-case
+    token), the lowest item id winning among equal spellings.
     """
-    items = t.small("list_items").filter(F.col("is_active") & (F.col("g_list_group_cd") == group)).select(
+    spark = records.sparkSession
+    items = t.read("list_items").filter(F.col("is_active") & (F.col("g_list_group_cd") == group)).select(
         "g_list_item_id", "g_item_cd"
     )
-    companies = t.small("companies").select("group_company_cd").distinct()
-    codes = companies.join(items, how="inner", on=F.lit(True)) if False else None
-    code_tokens = items.select("g_list_item_id", "g_item_cd", F.col("g_item_cd").alias("token"), F.lit(None).cast("string").alias("group_company_cd"))
+    code_tokens = items.select(
+        F.lit("").alias("company_cd"), F.col("g_item_cd").alias("token"), "g_list_item_id", "g_item_cd"
+    )
     aliases = (
-        t.small("attr_crosswalk")
+        t.read("attr_crosswalk")
         .filter(F.col("is_active") & (F.col("g_list_group_cd") == group) & F.col("source_attr_nm").isNotNull())
         .join(items, "g_list_item_id")
-        .select("g_list_item_id", "g_item_cd", F.col("source_attr_nm").alias("token"), "group_company_cd")
+        .select(F.col("group_company_cd").alias("company_cd"), F.col("source_attr_nm").alias("token"), "g_list_item_id", "g_item_cd")
     )
-    tokens = code_tokens.unionByName(aliases).withColumn("_tkey", F.lower("token"))
-    # per (company or all companies, lower token): the lowest item id
-    tok_map = tokens.groupBy("group_company_cd", "_tkey").agg(F.min_by("g_item_cd", F.col("g_list_item_id")).alias("_cd"), F.min("g_list_item_id").alias("_id"))
-    quoted = F.concat(F.lit("\\Q"), F.col("token"), F.lit("\\E"))
-    per_co = aliases.select("group_company_cd", "token").unionByName(
-        companies.crossJoin(code_tokens.select("token")) if False else aliases.select("group_company_cd").distinct().join(code_tokens.select("token"), how="cross")
-    ) if False else None
-    rec = records.withColumn("_text", clean(cell)).filter(F.col("_text").isNotNull())
-    return _route(rec, tokens, tok_map, t)
-
-
-def _route(rec: DataFrame, tokens: DataFrame, tok_map: DataFrame, t: Tables) -> DataFrame:
-    raise NotImplementedError
+    rows = code_tokens.unionByName(aliases).filter(F.length("token") > 0).collect()
+    common = [r["token"] for r in rows if r["company_cd"] == ""]
+    per_company: dict[str, list[str]] = {}
+    for r in rows:
+        if r["company_cd"] != "":
+            per_company.setdefault(r["company_cd"], []).append(r["token"])
+    # token -> item per company: codes apply to every company, aliases to their own
+    mapping: dict[tuple[str, str], tuple[int, str]] = {}
+    companies = set(per_company) | {""}
+    for r in rows:
+        targets = companies if r["company_cd"] == "" else {r["company_cd"]}
+        for co in targets:
+            key = (co, r["token"].lower())
+            cur = mapping.get(key)
+            if cur is None or r["g_list_item_id"] < cur[0]:
+                mapping[key] = (r["g_list_item_id"], r["g_item_cd"])
+    patterns = [(co, _token_pattern(common + per_company.get(co, []))) for co in sorted(companies)]
+    pat = F.broadcast(spark.createDataFrame(patterns, "_pco string, _pattern string"))
+    tok_map = F.broadcast(
+        spark.createDataFrame(
+            [(co, tok, iid, cd) for (co, tok), (iid, cd) in sorted(mapping.items())],
+            "_mco string, _tok string, _iid bigint, g_item_cd string",
+        )
+    )
+    rec = records.select("file_id", "line_no", "company_cd", clean(cell).alias("_text")).filter(
+        F.col("_text").isNotNull()
+    )
+    rec = rec.withColumn("_co", F.when(F.col("company_cd").isin(*per_company.keys()), F.col("company_cd")).otherwise(F.lit("")))
+    rec = rec.join(pat, rec._co == pat._pco, "left")
+    found = F.regexp_extract_all(F.col("_text"), F.col("_pattern"), F.lit(0))
+    left = F.nullif(F.regexp_replace(F.col("_text"), F.col("_pattern"), F.lit("")), F.lit(""))
+    scanned = rec.select("file_id", "line_no", "_co", found.alias("_found"), left.alias("unmatched"))
+    hits = scanned.filter(F.size("_found") > 0).select(
+        "file_id", "line_no", "_co", "unmatched", F.posexplode("_found").alias("_pos", "_token")
+    )
+    hits = hits.join(tok_map, (hits._co == tok_map._mco) & (F.lower(hits._token) == tok_map._tok), "left")
+    matched = hits.select(
+        "file_id", "line_no", (F.col("_pos") + 1).cast("int").alias("token_seq"), "g_item_cd", "unmatched",
+        F.lit("OK").alias("grade"), F.lit(None).cast("string").alias("reason"),
+    )
+    empty = scanned.filter(F.size("_found") == 0).select(
+        "file_id", "line_no", F.lit(0).alias("token_seq"), F.lit(None).cast("string").alias("g_item_cd"), "unmatched",
+        F.lit("WARN").alias("grade"), F.lit(COLOR_OUTPUT_EMPTY).alias("reason"),
+    )
+    return matched.unionByName(empty)
 
 
 # ---------------------------------------------------------------- multi-value cells
@@ -232,7 +280,7 @@ def _route(rec: DataFrame, tokens: DataFrame, tok_map: DataFrame, t: Tables) ->
 def split_values(feed: DataFrame, cell: str, delimiter: str, seq_name: str, value_name: str) -> DataFrame:
     """One row per non-blank part of a delimited cell, numbered from 1 in order."""
     parts = F.filter(
-        F.transform(F.split(F.col(cell), F.lit(delimiter) if False else _quote(delimiter)), lambda p: F.nullif(utrim(p), F.lit(""))),
+        F.transform(F.split(F.col(cell), _quote(delimiter)), lambda p: F.nullif(utrim(p), F.lit(""))),
         lambda p: p.isNotNull(),
     )
     return (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.functions.text import blank_to_null, clean, product_code, reformat_date, upper_invariant, utrim
+from goldleaf.functions.text import blank_to_null, clean, product_code, reformat_date, standardize, upper_invariant, utrim
 from goldleaf.functions.values import date_grade, number_grade, text_grade
 from goldleaf.operators import files as files_ops
 from goldleaf.operators import ingest
@@ -205,7 +205,11 @@ def scope_propagate(spark: SparkSession, root: str) -> DataFrame:
 
 def list_lookup(spark: SparkSession, root: str) -> DataFrame:
     """List attributes resolved through the company crosswalk to canonical items."""
-    t = open_tables(spark, root)
+    return list_lookup_rows(open_tables(spark, root)).drop("raw_id")
+
+
+def list_lookup_rows(t: Tables) -> DataFrame:
+    """List lookups of every record and list attribute, with the raw id cell kept."""
     rec = _all_records(t)
     parts = []
     for attr, (id_col, label_col) in LIST_ATTRIBUTES.items():
@@ -230,7 +234,7 @@ def list_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_attr_report(spark: SparkSession, root: str) -> DataFrame:
     """NG list values of NEW_USED_KBN with their raw cell and reason."""
-    return list_lookup(spark, root).filter(
+    return list_lookup_rows(open_tables(spark, root)).filter(
         (F.col("attr_cd") == "NEW_USED_KBN") & (F.col("grade") == "NG")
     ).select("file_id", "line_no", F.col("raw_id").alias("raw_value"), "reason")
 
@@ -305,6 +309,23 @@ def quality_detail(spark: SparkSession, root: str) -> DataFrame:
     return feed.select("file_id", "line_no", detail.alias("detail"))
 
 
+# Standardisation steps per feed column: (step, argument) in order.
+FEED_COLUMN_STEPS = {
+    "product_cd": [("trim", None), ("blank_to_null", None)],
+    "product_management_cd": [("trim", None), ("upper", None), ("blank_to_null", None)],
+    "brand_nm": [("trim", None), ("upper", None)],
+    "purchase_date": [("trim", None), ("reformat_date", "yyyy/MM/dd")],
+    "catalog_desc": [],
+}
+
+
+def columns_standardize(spark: SparkSession, root: str, steps: dict | None = None) -> DataFrame:
+    """Feed text cells with each column's configured steps applied in one projection."""
+    feed = open_tables(spark, root).product_feed
+    steps = FEED_COLUMN_STEPS if steps is None else steps
+    return feed.select("file_id", "line_no", *[standardize(c, s).alias(c) for c, s in steps.items()])
+
+
 def columns_trim(spark: SparkSession, root: str) -> DataFrame:
     """Text cells with Unicode white space stripped from both ends."""
     feed = open_tables(spark, root).product_feed
@@ -397,3 +418,40 @@ def model_merge(spark: SparkSession, root: str) -> DataFrame:
 def provenance_overlay(spark: SparkSession, root: str) -> DataFrame:
     """Model provenance maps overlaid key by key in record order."""
     return ProductRun(open_tables(spark, root)).provenance_overlay()
+
+
+def product_master_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The product master after a full run: one row per accepted identity with its internal id.
+
+    Identity ids are allocated densely in (company, code) order; the fixed
+    columns are the last non-null values across the identity's records and
+    the status columns come from the insert.
+    """
+    run = ProductRun(open_tables(spark, root))
+    ids = run.identities()
+    master = run.master()
+    ins = run.product_insert().filter(F.col("status") == "OK").select(
+        *IDENTITY, "unit_no", "new_used_kbn_cd", "product_status_cd", "stock_existence_cd", "sale_status_cd"
+    )
+    return ids.join(master, IDENTITY).join(ins, IDENTITY).select(
+        "g_product_id", "g_product_cd", *IDENTITY, "unit_no", "g_brand_id", "g_category_id",
+        "display_price_incl_tax", "new_used_kbn_cd", "product_status_cd", "stock_existence_cd", "sale_status_cd",
+    )
+
+
+def brand_resolution_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per company of product files: records with a brand and the share that resolves."""
+    t = open_tables(spark, root)
+    files = files_ops.file_company(t.files).filter(F.col("entity") == "PRODUCT").select("file_id", "company_cd")
+    rec = t.product_feed.join(files, "file_id")
+    r = resolve_brand(rec, t).filter(F.col("brand_present"))
+    counts = r.groupBy("company_cd").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("g_brand_id").isNotNull()).alias("resolved")
+    )
+    out = files.select("company_cd").distinct().join(counts, "company_cd", "left")
+    records = F.coalesce(F.col("records"), F.lit(0)).cast("bigint")
+    resolved = F.coalesce(F.col("resolved"), F.lit(0)).cast("bigint")
+    return out.select(
+        "company_cd", records.alias("records"), resolved.alias("resolved"),
+        F.when(records > 0, resolved.cast("double") / records.cast("double")).alias("rate"),
+    )
