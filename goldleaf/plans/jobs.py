@@ -25,7 +25,7 @@ from goldleaf.operators.lookups import (
     resolve_currency,
     resolve_list,
 )
-from goldleaf.plans.master import IDENTITY, MODEL, ProductRun, golden_pivot, keyed
+from goldleaf.plans.master import IDENTITY, MODEL, ProductRun, golden_pivot_rows, keyed
 from goldleaf.sources.tables import Tables
 from goldleaf.session import apply_job_conf
 
@@ -398,9 +398,9 @@ def price_change_log(spark: SparkSession, root: str) -> DataFrame:
     return ProductRun(open_tables(spark, root)).price_changes()
 
 
-def golden_pivot_job(spark: SparkSession, root: str) -> DataFrame:
+def golden_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Promoted attributes of every keyed record as master columns."""
-    return golden_pivot(open_tables(spark, root))
+    return golden_pivot_rows(open_tables(spark, root))
 
 
 def model_master_build(spark: SparkSession, root: str) -> DataFrame:

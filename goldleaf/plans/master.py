@@ -267,7 +267,7 @@ def currency_of(records: DataFrame, t: Tables) -> DataFrame:
     return resolve_currency(records, t)
 
 
-def golden_pivot(t: Tables) -> DataFrame:
+def golden_pivot_rows(t: Tables) -> DataFrame:
     """Promoted attributes of every keyed record as master columns."""
     rec = keyed(product_records(t, accepted_only=False))
     rec = rec.filter(F.col("source_product_cd").isNotNull())
@@ -286,4 +286,4 @@ def golden_pivot(t: Tables) -> DataFrame:
     )
 
 
-__all__ = ["ProductRun", "golden_pivot", "parse_number", "UPSERT_KEY_MISSING"]
+__all__ = ["ProductRun", "golden_pivot_rows", "parse_number", "UPSERT_KEY_MISSING"]
