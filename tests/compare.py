@@ -44,7 +44,7 @@ def _norm(v):
         return {str(k): _norm(x) for k, x in v.items()}
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         seq = v.tolist() if hasattr(v, "tolist") else v
-        if seq and all(isinstance(x, tuple) and len(x) == 2 for x in seq):
+        if seq and all(isinstance(x, tuple) and not hasattr(x, "asDict") and len(x) == 2 for x in seq):
             return {str(k): _norm(x) for k, x in seq}
         return [_norm(x) for x in seq]
     if hasattr(v, "item"):
