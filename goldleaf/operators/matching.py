@@ -203,69 +203,97 @@ def _token_pattern(tokens: list[str]) -> str:
     return "(?iu)(?:" + "|".join("\\Q" + tok.replace("\\E", "\\E\\\\E\\Q") + "\\E" for tok in ordered) + ")"
 
 
-def token_route(records: DataFrame, t: Tables, group: str = "COLOR", cell: str = "dial_color") -> DataFrame:
-    """Split run-together colour text into dictionary tokens, left to right.
+class TokenDictionary:
+    """Colour tokens as rule data: one scan pattern per company and a token-to-item map.
 
     Tokens are the group's active item codes plus each company's crosswalk
-    aliases of active items. The token rows are rule data: they are read on
-    the driver once and become one pattern per company, held in a small
-    broadcast table. The scan (``regexp_extract_all``) and the leftover text
-    (``regexp_replace``) run inside the JVM on each record; matched tokens
-    are mapped back to items with a broadcast join on (company, lower-case
-    token), the lowest item id winning among equal spellings.
+    aliases of active items. The token rows are read on the driver once and
+    become one pattern per company, held in a small broadcast table; the
+    token-to-item map is keyed by (company, lower-case token), the lowest
+    item id winning among equal spellings.
     """
-    spark = records.sparkSession
-    items = t.read("list_items").filter(F.col("is_active") & (F.col("g_list_group_cd") == group)).select(
-        "g_list_item_id", "g_item_cd"
-    )
-    code_tokens = items.select(
-        F.lit("").alias("company_cd"), F.col("g_item_cd").alias("token"), "g_list_item_id", "g_item_cd"
-    )
-    aliases = (
-        t.read("attr_crosswalk")
-        .filter(F.col("is_active") & (F.col("g_list_group_cd") == group) & F.col("source_attr_nm").isNotNull())
-        .join(items, "g_list_item_id")
-        .select(F.col("group_company_cd").alias("company_cd"), F.col("source_attr_nm").alias("token"), "g_list_item_id", "g_item_cd")
-    )
-    rows = code_tokens.unionByName(aliases).filter(F.length("token") > 0).collect()
-    common = [r["token"] for r in rows if r["company_cd"] == ""]
-    per_company: dict[str, list[str]] = {}
-    for r in rows:
-        if r["company_cd"] != "":
-            per_company.setdefault(r["company_cd"], []).append(r["token"])
-    # token -> item per company: codes apply to every company, aliases to their own
-    mapping: dict[tuple[str, str], tuple[int, str]] = {}
-    companies = set(per_company) | {""}
-    for r in rows:
-        targets = companies if r["company_cd"] == "" else {r["company_cd"]}
-        for co in targets:
-            key = (co, r["token"].lower())
-            cur = mapping.get(key)
-            if cur is None or r["g_list_item_id"] < cur[0]:
-                mapping[key] = (r["g_list_item_id"], r["g_item_cd"])
-    patterns = [(co, _token_pattern(common + per_company.get(co, []))) for co in sorted(companies)]
-    pat = F.broadcast(spark.createDataFrame(patterns, "_pco string, _pattern string"))
-    tok_map = F.broadcast(
-        spark.createDataFrame(
-            [(co, tok, iid, cd) for (co, tok), (iid, cd) in sorted(mapping.items())],
-            "_mco string, _tok string, _iid bigint, g_item_cd string",
+
+    def __init__(self, t: Tables, group: str = "COLOR"):
+        spark = t.spark
+        items = t.read("list_items").filter(F.col("is_active") & (F.col("g_list_group_cd") == group)).select(
+            "g_list_item_id", "g_item_cd"
         )
-    )
+        code_tokens = items.select(
+            F.lit("").alias("company_cd"), F.col("g_item_cd").alias("token"), "g_list_item_id", "g_item_cd"
+        )
+        aliases = (
+            t.read("attr_crosswalk")
+            .filter(F.col("is_active") & (F.col("g_list_group_cd") == group) & F.col("source_attr_nm").isNotNull())
+            .join(items, "g_list_item_id")
+            .select(F.col("group_company_cd").alias("company_cd"), F.col("source_attr_nm").alias("token"), "g_list_item_id", "g_item_cd")
+        )
+        rows = code_tokens.unionByName(aliases).filter(F.length("token") > 0).collect()
+        common = [r["token"] for r in rows if r["company_cd"] == ""]
+        per_company: dict[str, list[str]] = {}
+        for r in rows:
+            if r["company_cd"] != "":
+                per_company.setdefault(r["company_cd"], []).append(r["token"])
+        mapping: dict[tuple[str, str], tuple[int, str]] = {}
+        companies = set(per_company) | {""}
+        for r in rows:
+            targets = companies if r["company_cd"] == "" else {r["company_cd"]}
+            for co in targets:
+                key = (co, r["token"].lower())
+                cur = mapping.get(key)
+                if cur is None or r["g_list_item_id"] < cur[0]:
+                    mapping[key] = (r["g_list_item_id"], r["g_item_cd"])
+        self.companies = sorted(per_company)
+        self.patterns = F.broadcast(
+            spark.createDataFrame(
+                [(co, _token_pattern(common + per_company.get(co, []))) for co in sorted(companies)],
+                "_pco string, _pattern string",
+            )
+        )
+        self.items = F.broadcast(
+            spark.createDataFrame(
+                [(co, tok, iid, cd) for (co, tok), (iid, cd) in sorted(mapping.items())],
+                "_mco string, _tok string, _tid bigint, token_item_cd string",
+            )
+        )
+
+    def pattern_key(self, company: Column) -> Column:
+        """The pattern row a company uses: its own, or the common one."""
+        return F.when(company.isin(*self.companies), company).otherwise(F.lit("")) if self.companies else F.lit("")
+
+    def with_pattern(self, records: DataFrame, company_col: str = "company_cd") -> DataFrame:
+        """Add ``_pkey`` and the company's scan ``_pattern`` (a broadcast join)."""
+        r = records.withColumn("_pkey", self.pattern_key(F.col(company_col)))
+        return r.join(self.patterns, r._pkey == self.patterns._pco, "left").drop("_pco")
+
+    def item_of(self, tokens: DataFrame, token_col: str) -> DataFrame:
+        """Add ``token_item_cd``, the item code of each matched token (a broadcast join)."""
+        j = tokens.join(self.items, (tokens._pkey == self.items._mco) & (F.lower(tokens[token_col]) == self.items._tok), "left")
+        return j.drop("_mco", "_tok", "_tid")
+
+
+def token_route(records: DataFrame, t: Tables, group: str = "COLOR", cell: str = "dial_color") -> DataFrame:
+    """Split run-together colour text into dictionary tokens, left to right.
+
+    The scan (``regexp_extract_all`` with the company's longest-first
+    alternation) and the leftover text (``regexp_replace``) run inside the
+    JVM on each record; matched tokens are mapped back to items with a
+    broadcast join.
+    """
+    d = TokenDictionary(t, group)
     rec = records.select("file_id", "line_no", "company_cd", clean(cell).alias("_text")).filter(
         F.col("_text").isNotNull()
     )
-    rec = rec.withColumn("_co", F.when(F.col("company_cd").isin(*per_company.keys()), F.col("company_cd")).otherwise(F.lit("")))
-    rec = rec.join(pat, rec._co == pat._pco, "left")
+    rec = d.with_pattern(rec)
     found = F.regexp_extract_all(F.col("_text"), F.col("_pattern"), F.lit(0))
     left = F.nullif(F.regexp_replace(F.col("_text"), F.col("_pattern"), F.lit("")), F.lit(""))
-    scanned = rec.select("file_id", "line_no", "_co", found.alias("_found"), left.alias("unmatched"))
+    scanned = rec.select("file_id", "line_no", "_pkey", found.alias("_found"), left.alias("unmatched"))
     hits = scanned.filter(F.size("_found") > 0).select(
-        "file_id", "line_no", "_co", "unmatched", F.posexplode("_found").alias("_pos", "_token")
+        "file_id", "line_no", "_pkey", "unmatched", F.posexplode("_found").alias("_pos", "_token")
     )
-    hits = hits.join(tok_map, (hits._co == tok_map._mco) & (F.lower(hits._token) == tok_map._tok), "left")
+    hits = d.item_of(hits, "_token")
     matched = hits.select(
-        "file_id", "line_no", (F.col("_pos") + 1).cast("int").alias("token_seq"), "g_item_cd", "unmatched",
-        F.lit("OK").alias("grade"), F.lit(None).cast("string").alias("reason"),
+        "file_id", "line_no", (F.col("_pos") + 1).cast("int").alias("token_seq"), F.col("token_item_cd").alias("g_item_cd"),
+        "unmatched", F.lit("OK").alias("grade"), F.lit(None).cast("string").alias("reason"),
     )
     empty = scanned.filter(F.size("_found") == 0).select(
         "file_id", "line_no", F.lit(0).alias("token_seq"), F.lit(None).cast("string").alias("g_item_cd"), "unmatched",

@@ -1,10 +1,11 @@
 """Attribute jobs: policy choice, cleansing and grading, typed slots and the
 attribute masters of products and models.
 
-Cleansing works on the wide record: every lookup (brand, category levels,
-list items, company, currency) is one size-checked broadcast join on the
-feed records, then a single ``inline`` turns the record into graded
-attribute rows. Policies are rule rows: they are read once on the driver
+Cleansing is one pipeline: lookups that need several cells of a record
+(brand, category path, currency) are size-checked broadcast joins on the
+record, one ``inline`` turns it into attribute rows, and per-value lookups
+(list items, category codes, colour tokens) are broadcast joins on those
+narrow rows. Policies are rule rows: they are read once on the driver
 and become one ``when`` chain, so choosing a policy costs no join at all.
 
 The attribute masters are merged per entity over the entity's ordered
@@ -19,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from goldleaf.functions.text import clean, upper_invariant
+from goldleaf.functions.text import WHITESPACE, clean
 from goldleaf.functions.values import (
     INVALID_TYPE_CAST,
     SOURCE_RAW_NOT_FOUND,
@@ -357,99 +358,133 @@ def policy_resolve(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cleansing
 
 
-def _single_cell(attr: str) -> Column:
-    """The value a normaliser reads: the label cell, else the id cell."""
-    id_col, label_col = pair(attr)
-    return F.coalesce(*[clean(c) for c in (label_col, id_col) if c])
+# List attributes looked up per value through the company crosswalk.
+LIST_LOOKUP_ATTRS = (*LIST_ATTRIBUTES.keys(), "MATERIAL")
+DERIVED_ATTRS = ("CATEGORY_LEAF", "CURRENCY")
 
 
 def cleanse_records(t: Tables, accepted_only: bool = True) -> DataFrame:
     """Graded attribute rows of product records, one per attribute value.
 
+    One pipeline, no branches: record-level lookups that need several cells
+    of a record (brand, the category path, the company's currency, the
+    colour scan pattern) run on the record; one ``inline`` then makes the
+    long attribute rows, multi-value attributes (colour tokens, material
+    values) are exploded in place, and the per-value lookups (list items,
+    category codes, token items) are broadcast joins on the narrow rows.
+
     Columns: file_id, line_no, company_cd, attr_cd, attr_seq, source_id,
     source_label, policy_id, matcher_kind, value_text, value_num,
     value_date, value_cd, quality_status, reason_cd.
     """
-    rec = record_scope(ingest.product_records(t, accepted_only=accepted_only), t)
+    cells = [r.column for r in PRODUCT_LAYOUT if r.attr_cd]
+    rec = ingest.product_records(t, accepted_only=accepted_only).select("file_id", "line_no", "company_cd", *cells)
+    rec = record_scope(rec, t)
     leaf, _ = leaf_category(category_donors(t))
-    rec = rec.withColumn("_leaf", leaf)
     rec = resolve_currency(rec, t)
     rec = resolve_company_code(rec, t, clean("gp_cd"), "gpco")
-    for attr, (id_col, label_col) in LIST_ATTRIBUTES.items():
-        idv = clean(id_col) if id_col else F.lit(None).cast("string")
-        lbv = clean(label_col) if label_col else F.lit(None).cast("string")
-        rec = resolve_list(rec, t, F.lit(attr), idv, lbv, f"l_{attr.lower()}")
-    cat_codes = t.small("category_dim").select("g_category_id", "g_category_cd", "g_category_nm")
-    for n, c in (("1", "cat_1"), ("2", "cat_2"), ("3", "cat_3"), ("leaf", "_leaf")):
-        d = cat_codes.select(F.col("g_category_id").alias(f"_cid{n}"), F.col("g_category_cd").alias(f"_ccd{n}"), F.col("g_category_nm").alias(f"_cnm{n}"))
-        rec = rec.join(d, F.col(c) == d[f"_cid{n}"], "left")
-
-    def ref(cd: Column, text: Column, present: Column) -> Column:
-        return F.struct(cd.alias("cd"), text.alias("text"), present.alias("present"))
-
-    refs = {
-        "BRAND": ref(F.col("g_brand_cd"), F.col("g_brand_nm"), F.col("brand_present")),
-        "CATEGORY_1": ref(F.col("_ccd1"), F.col("_cnm1"), F.col("category_1_present")),
-        "CATEGORY_2": ref(F.col("_ccd2"), F.col("_cnm2"), F.col("category_2_present")),
-        "CATEGORY_3": ref(F.col("_ccd3"), F.col("_cnm3"), F.col("category_3_present")),
-        "CATEGORY_LEAF": ref(F.col("_ccdleaf"), F.col("_cnmleaf"), F.lit(True)),
-        "GP_CD": ref(F.col("gpco_cd"), F.col("gpco_cd"), clean("gp_cd").isNotNull()),
-    }
-    lists = {
-        attr: F.struct(
-            F.col(f"l_{attr.lower()}_item_cd").alias("cd"),
-            F.col(f"l_{attr.lower()}_item_label").alias("label"),
-            F.col(f"l_{attr.lower()}_grade").alias("grade"),
-        )
-        for attr in LIST_ATTRIBUTES
-    }
-    lists["CURRENCY"] = F.struct(
-        F.col("currency_cd").alias("cd"), F.col("currency_cd").alias("label"), F.col("currency_grade").alias("grade")
+    tokens = matching.TokenDictionary(t, "COLOR")
+    rec = tokens.with_pattern(rec)
+    null_s = F.lit(None).cast("string")
+    null_parts = F.lit(None).cast("array<string>")
+    material_parts = F.filter(
+        F.transform(F.split(F.col("material"), "/"), lambda p: F.nullif(F.btrim(p, F.lit(WHITESPACE)), F.lit(""))),
+        lambda p: p.isNotNull(),
     )
-    empty_ref = F.struct(F.lit(None).cast("string").alias("cd"), F.lit(None).cast("string").alias("text"), F.lit(False).alias("present"))
-    empty_list = F.struct(F.lit(None).cast("string").alias("cd"), F.lit(None).cast("string").alias("label"), F.lit(None).cast("string").alias("grade"))
-
-    attrs = []
-    for attr in dict.fromkeys([r.attr_cd for r in PRODUCT_LAYOUT if r.attr_cd] + ["CATEGORY_LEAF", "CURRENCY"]):
-        id_col, label_col = pair(attr) if attr not in ("CATEGORY_LEAF", "CURRENCY") else (None, None)
-        sid = clean(id_col) if id_col else F.lit(None).cast("string")
-        slb = clean(label_col) if label_col else F.lit(None).cast("string")
-        derived = attr in ("CATEGORY_LEAF", "CURRENCY")
-        attrs.append(
-            F.struct(
-                F.lit(attr).alias("attr_cd"),
-                sid.alias("source_id"),
-                slb.alias("source_label"),
-                (F.lit(True) if derived else (sid.isNotNull() | slb.isNotNull())).alias("present"),
-                refs.get(attr, empty_ref).alias("ref"),
-                lists.get(attr, empty_list).alias("lst"),
-            )
+    colour_tokens = F.regexp_extract_all(clean("dial_color"), F.col("_pattern"), F.lit(0))
+
+    def attr_struct(attr, sid, slb, present, ref_id=None, ref_cd=None, ref_text=None, pre=None, parts=None):
+        return F.struct(
+            F.lit(attr).alias("attr_cd"),
+            sid.alias("source_id"),
+            slb.alias("source_label"),
+            present.alias("present"),
+            (ref_id if ref_id is not None else F.lit(None)).cast("bigint").alias("ref_id"),
+            (ref_cd if ref_cd is not None else null_s).alias("ref_cd"),
+            (ref_text if ref_text is not None else null_s).alias("ref_text"),
+            (pre if pre is not None else F.lit(None).cast("struct<cd:string,grade:string>")).alias("pre"),
+            (parts if parts is not None else null_parts).alias("parts"),
         )
+
+    structs = []
+    for attr in dict.fromkeys(r.attr_cd for r in PRODUCT_LAYOUT if r.attr_cd):
+        id_col, label_col = pair(attr)
+        sid = clean(id_col) if id_col else null_s
+        slb = clean(label_col) if label_col else null_s
+        present = sid.isNotNull() | slb.isNotNull()
+        extra = {}
+        if attr == "BRAND":
+            extra = {"ref_id": F.col("g_brand_id"), "ref_cd": F.col("g_brand_cd"), "ref_text": F.col("g_brand_nm")}
+        elif attr.startswith("CATEGORY_"):
+            extra = {"ref_id": F.col(f"cat_{attr[-1]}")}
+        elif attr == "GP_CD":
+            extra = {"ref_cd": F.col("gpco_cd"), "ref_text": F.col("gpco_cd")}
+        elif attr == "DIAL_COLOR":
+            extra = {"parts": colour_tokens}
+        elif attr == "MATERIAL":
+            extra = {"parts": material_parts}
+        structs.append(attr_struct(attr, sid, slb, present, **extra))
+    structs.append(attr_struct("CATEGORY_LEAF", null_s, null_s, F.lit(True), ref_id=leaf))
+    structs.append(
+        attr_struct(
+            "CURRENCY", null_s, null_s, F.lit(True),
+            pre=F.struct(F.col("currency_cd").alias("cd"), F.col("currency_grade").alias("grade")),
+        )
+    )
     long = rec.select(
-        "file_id", "line_no", "company_cd", "scope_brand_cd", "scope_category_cd", "material", "dial_color",
-        F.inline(F.array(*attrs)),
+        "file_id", "line_no", "company_cd", "scope_brand_cd", "scope_category_cd", "_pkey", F.inline(F.array(*structs))
     ).filter(F.col("present"))
+
+    # policy and definition of every attribute row (rule rows: an expression and two broadcast joins)
     long = long.withColumn("policy_id", policy_column(t))
     pol = t.small("cleanse_policies").select(
-        F.col("policy_id").alias("_pid"), F.upper("data_type").alias("_pdt"), F.col("matcher_kind"), F.col("ref_dictionary")
+        F.col("policy_id").alias("_pid"), F.upper("data_type").alias("_pdt"), "matcher_kind", "ref_dictionary"
     )
-    defs = t.small("attr_definitions").filter(F.col("is_active")).select(F.col("attr_cd").alias("_dattr"), F.col("select_type"))
+    defs = t.small("attr_definitions").filter(F.col("is_active")).select(F.col("attr_cd").alias("_dattr"))
     long = long.join(pol, long.policy_id == pol._pid, "left").join(defs, long.attr_cd == defs._dattr, "left")
 
+    # multi-value attributes become one row per value, in place
+    dt, mk = F.col("_pdt"), F.col("matcher_kind")
+    multi_token = (F.col("attr_cd") == "DIAL_COLOR") & (mk == "TOKEN_DICT")
+    multi_material = (F.col("attr_cd") == "MATERIAL") & (dt == "LIST")
+    one = F.array(F.struct(F.lit(1).alias("seq"), null_s.alias("part")))
+    numbered = F.transform(F.col("parts"), lambda x, i: F.struct((i + 1).alias("seq"), x.alias("part")))
+    values = F.when((multi_token | multi_material) & (F.size("parts") > 0), numbered).otherwise(one)
+    long = long.select("*", F.inline(values)).drop("parts")
+
+    # per-value lookups on the narrow rows
+    long = tokens.item_of(long.withColumn("_tok", F.when(multi_token, F.col("part"))), "_tok").drop("_tok", "_pkey")
+    is_list = F.col("attr_cd").isin(*LIST_LOOKUP_ATTRS)
+    list_id = F.when(is_list & ~multi_material, F.col("source_id"))
+    list_label = F.when(multi_material, F.col("part")).when(is_list, F.col("source_label"))
+    long = resolve_list(long, t, F.when(is_list, F.col("attr_cd")), list_id, list_label, "l")
+    cats = t.small("category_dim").select(
+        F.col("g_category_id").alias("_cid"), F.col("g_category_cd").alias("_ccd"), F.col("g_category_nm").alias("_cnm")
+    )
+    long = long.join(cats, F.col("attr_cd").startswith("CATEGORY_") & (long.ref_id == cats._cid), "left")
+
+    ref_cd = F.coalesce(F.col("ref_cd"), F.col("_ccd"))
+    ref_text = F.coalesce(F.col("ref_text"), F.col("_cnm"))
+    lst_cd = F.when(F.col("attr_cd") == "CURRENCY", F.col("pre.cd")).otherwise(F.col("l_item_cd"))
+    lst_label = F.when(F.col("attr_cd") == "CURRENCY", F.col("pre.cd")).otherwise(F.col("l_item_label"))
+    lst_grade = F.when(F.col("attr_cd") == "CURRENCY", F.col("pre.grade")).otherwise(F.col("l_grade"))
     raw = F.coalesce(F.col("source_label"), F.col("source_id"))
     num = parse_number(raw)
     dte = parse_timestamp(raw)
-    dt, mk = F.col("_pdt"), F.col("matcher_kind")
     is_ref_match = (dt == "REF") & mk.isin("ID_EXACT", "LABEL_EXACT", "DERIVE_COALESCE")
+    no_ref_map = is_ref_match & F.col("ref_dictionary").isNull() & (mk != "DERIVE_COALESCE")
     is_list_match = (dt == "LIST") & mk.isin("ID_EXACT", "LABEL_EXACT", "DERIVE_FROM_GP")
+    typed = dt.isin("TEXT", "NUM", *DATE_TYPES)
+    token_hit = multi_token & F.col("part").isNotNull()
     grade = (
         F.when(F.col("_dattr").isNull(), F.lit("WARN"))
         .when(F.col("policy_id").isNull(), F.lit("WARN"))
-        .when(is_ref_match & F.col("ref_dictionary").isNull() & (mk != "DERIVE_COALESCE"), F.lit("NG"))
-        .when(is_ref_match, F.when(F.col("ref.cd").isNotNull(), F.lit("OK")).otherwise(F.lit("WARN")))
-        .when(is_list_match, F.coalesce(F.col("lst.grade"), F.lit("NG")))
+        .when(multi_token, F.when(token_hit, F.lit("OK")).otherwise(F.lit("WARN")))
+        .when(no_ref_map, F.lit("NG"))
+        .when(is_ref_match, F.when(ref_cd.isNotNull(), F.lit("OK")).otherwise(F.lit("WARN")))
+        .when(is_list_match, F.coalesce(lst_grade, F.lit("NG")))
         .when(dt.isin("REF", "LIST"), F.lit("WARN"))
-        .when(raw.isNull() & dt.isin("TEXT", "NUM", *DATE_TYPES), F.lit("NG"))
+        .when(raw.isNull() & typed, F.lit("NG"))
         .when(dt == "TEXT", F.lit("OK"))
         .when(dt == "NUM", F.when(num.isNull(), F.lit("NG")).otherwise(F.lit("OK")))
         .when(dt.isin(*DATE_TYPES), F.when(dte.isNull(), F.lit("NG")).otherwise(F.lit("OK")))
@@ -458,64 +493,42 @@ def cleanse_records(t: Tables, accepted_only: bool = True) -> DataFrame:
     reason = (
         F.when(F.col("_dattr").isNull(), F.lit(MISSING_ATTR_DEFINITION))
         .when(F.col("policy_id").isNull(), F.lit(MISSING_CLEANSE_POLICY))
-        .when(is_ref_match & F.col("ref_dictionary").isNull() & (mk != "DERIVE_COALESCE"), F.lit(REF_TABLE_MAP_NOT_FOUND))
-        .when(is_ref_match, F.when(F.col("ref.cd").isNull(), F.lit(REF_NOT_FOUND)))
-        .when(is_list_match, F.when(F.coalesce(F.col("lst.grade"), F.lit("NG")) != "OK", F.lit(LIST_GROUP_NOT_FOUND)))
+        .when(multi_token, F.when(~token_hit, F.lit(COLOR_OUTPUT_EMPTY)))
+        .when(no_ref_map, F.lit(REF_TABLE_MAP_NOT_FOUND))
+        .when(is_ref_match, F.when(ref_cd.isNull(), F.lit(REF_NOT_FOUND)))
+        .when(is_list_match, F.when(F.coalesce(lst_grade, F.lit("NG")) != "OK", F.lit(LIST_GROUP_NOT_FOUND)))
         .when(dt.isin("REF", "LIST"), F.lit(MISSING_MATCH_KIND))
-        .when(raw.isNull() & dt.isin("TEXT", "NUM", *DATE_TYPES), F.lit(SOURCE_RAW_NOT_FOUND))
+        .when(raw.isNull() & typed, F.lit(SOURCE_RAW_NOT_FOUND))
         .when(dt == "TEXT", F.lit(None))
         .when(dt == "NUM", F.when(num.isNull(), F.lit(INVALID_TYPE_CAST)))
         .when(dt.isin(*DATE_TYPES), F.when(dte.isNull(), F.lit(INVALID_TYPE_CAST)))
         .otherwise(F.lit(UNSUPPORTED_DATA_TYPE))
     )
-    ok = grade != "NG"
-    single = long.select(
-        "file_id", "line_no", "company_cd", "attr_cd", F.lit(1).alias("attr_seq"), "source_id", "source_label",
-        "policy_id", "matcher_kind",
-        F.when(ok & (dt == "TEXT"), raw)
-        .when(ok & is_ref_match, F.col("ref.text"))
-        .when(ok & is_list_match, F.col("lst.label")).alias("value_text"),
+    usable = grade != "NG"
+    return long.select(
+        "file_id",
+        "line_no",
+        "company_cd",
+        "attr_cd",
+        F.col("seq").cast("smallint").alias("attr_seq"),
+        "source_id",
+        F.when(multi_material, F.col("part")).otherwise(F.col("source_label")).alias("source_label"),
+        "policy_id",
+        "matcher_kind",
+        F.when(usable & multi_token, F.col("token_item_cd"))
+        .when(usable & (dt == "TEXT"), raw)
+        .when(usable & is_ref_match, ref_text)
+        .when(usable & is_list_match, lst_label)
+        .alias("value_text"),
         F.when(dt == "NUM", num).alias("value_num"),
         F.when(dt.isin(*DATE_TYPES), dte).alias("value_date"),
-        F.when(is_ref_match, F.col("ref.cd")).when(is_list_match, F.col("lst.cd")).alias("value_cd"),
+        F.when(usable & multi_token, F.col("token_item_cd"))
+        .when(is_ref_match, ref_cd)
+        .when(usable & is_list_match, lst_cd)
+        .alias("value_cd"),
         grade.alias("quality_status"),
         reason.alias("reason_cd"),
     )
-    # Multi-value attributes: colour tokens under a TOKEN_DICT policy and
-    # material values; both replace the single row of their attribute.
-    token_rows = long.filter((F.col("attr_cd") == "DIAL_COLOR") & (F.col("matcher_kind") == "TOKEN_DICT"))
-    keep_single = ~((F.col("attr_cd") == "DIAL_COLOR") & (F.col("matcher_kind") == "TOKEN_DICT")) & ~(
-        (F.col("attr_cd") == "MATERIAL") & (F.col("_pdt") == "LIST")
-    )
-    single = single.join(
-        long.filter(~keep_single).select("file_id", "line_no", "attr_cd").withColumn("_multi", F.lit(True)),
-        ["file_id", "line_no", "attr_cd"],
-        "left",
-    ).filter(F.col("_multi").isNull()).drop("_multi")
-    tokens = matching.token_route(token_rows.select("file_id", "line_no", "company_cd", "dial_color"), t)
-    tokens = tokens.join(token_rows.select("file_id", "line_no", "policy_id", "matcher_kind", "company_cd", "source_label"), ["file_id", "line_no"])
-    token_out = tokens.select(
-        "file_id", "line_no", "company_cd", F.lit("DIAL_COLOR").alias("attr_cd"),
-        F.greatest(F.col("token_seq"), F.lit(1)).alias("attr_seq"), F.lit(None).cast("string").alias("source_id"),
-        "source_label", "policy_id", "matcher_kind",
-        F.col("g_item_cd").alias("value_text"), F.lit(None).cast("decimal(18,4)").alias("value_num"),
-        F.lit(None).cast("timestamp_ntz").alias("value_date"), F.col("g_item_cd").alias("value_cd"),
-        F.col("grade").alias("quality_status"), F.col("reason").alias("reason_cd"),
-    )
-    mat_rows = long.filter((F.col("attr_cd") == "MATERIAL") & (F.col("_pdt") == "LIST"))
-    mat = matching.split_values(mat_rows.select("file_id", "line_no", "material"), "material", "/", "attr_seq", "value")
-    mat = mat.join(mat_rows.select("file_id", "line_no", "company_cd", "policy_id", "matcher_kind"), ["file_id", "line_no"])
-    mat = resolve_list(mat, t, F.lit("MATERIAL"), F.lit(None).cast("string"), F.col("value"), "m")
-    mat_out = mat.select(
-        "file_id", "line_no", "company_cd", F.lit("MATERIAL").alias("attr_cd"), "attr_seq",
-        F.lit(None).cast("string").alias("source_id"), F.col("value").alias("source_label"), "policy_id", "matcher_kind",
-        F.when(F.col("m_grade") != "NG", F.col("m_item_label")).alias("value_text"),
-        F.lit(None).cast("decimal(18,4)").alias("value_num"), F.lit(None).cast("timestamp_ntz").alias("value_date"),
-        F.when(F.col("m_grade") != "NG", F.col("m_item_cd")).alias("value_cd"),
-        F.col("m_grade").alias("quality_status"), F.col("m_reason").alias("reason_cd"),
-    )
-    out = single.unionByName(token_out).unionByName(mat_out)
-    return out.withColumn("attr_seq", F.col("attr_seq").cast("smallint"))
 
 
 def product_cleanse(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 # Row bound under which a rule or dictionary table is broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Rule tables do not change while a job process runs, so their scans and
+# size checks are kept per (session, path) instead of being redone by every
+# job of the process.
+_RULE_FRAMES: dict[tuple[int, str], DataFrame] = {}
+_BOUNDED: dict[str, bool] = {}
+
 FEED_TABLES = ("feed_files", "product_feed", "stock_event_feed")
 RULE_TABLES = (
     "companies",
@@ -46,7 +52,14 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(self.path(name))
+            path = self.path(name)
+            if name in RULE_TABLES:
+                key = (id(self.spark), path)
+                if key not in _RULE_FRAMES:
+                    _RULE_FRAMES[key] = self.spark.read.parquet(path)
+                self._frames[name] = _RULE_FRAMES[key]
+            else:
+                self._frames[name] = self.spark.read.parquet(path)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -61,7 +74,13 @@ class Tables:
         """
         for name in names:
             if name not in self._bounded:
-                self._bounded[name] = self.read(name).count() <= BROADCAST_MAX_ROWS
+                path = self.path(name)
+                if name in RULE_TABLES and path in _BOUNDED:
+                    self._bounded[name] = _BOUNDED[path]
+                else:
+                    self._bounded[name] = self.read(name).count() <= BROADCAST_MAX_ROWS
+                    if name in RULE_TABLES:
+                        _BOUNDED[path] = self._bounded[name]
         return all(self._bounded[n] for n in names)
 
     def small(self, name: str) -> DataFrame:
