@@ -36,6 +36,28 @@ G_PRODUCT_CD_BASE = 10**12
 IDENTITY = ["company_cd", "source_product_cd"]
 MODEL = ["company_cd", "source_product_management_cd"]
 MASTER_COLUMNS = ["g_brand_id", "g_category_id", "display_price_incl_tax"]
+# Master column and the resolved record column it takes its value from.
+MASTER_SOURCES = {"g_brand_id": "g_brand_id", "g_category_id": "leaf_category_id", "display_price_incl_tax": "price"}
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Merge identity summaries of several record sets into one per identity.
+
+    The earliest ``first`` wins; each column keeps the value whose order key
+    is latest among the non-null ones. The merge is associative, so summaries
+    may be merged in any grouping.
+    """
+    return partials.groupBy(*IDENTITY).agg(
+        F.min_by("first", F.col("first.ord")).alias("first"),
+        *[F.max_by(c, F.when(F.col(f"{c}.v").isNotNull(), F.col(f"{c}.ord"))).alias(c) for c in MASTER_COLUMNS],
+    )
+
+
+def master_from_partials(partials: DataFrame) -> DataFrame:
+    """Product master rows from merged identity summaries; rejected identities are absent."""
+    return partials.filter(~F.col("first.rejected")).select(
+        *IDENTITY, *[F.col(f"{c}.v").alias(c) for c in MASTER_COLUMNS]
+    )
 
 
 def order_key() -> F.Column:
@@ -112,19 +134,30 @@ class ProductRun:
 
     # ------------------------------------------------------------ product master
 
-    def master(self) -> DataFrame:
-        """The product master: per identity, each column's last non-null value."""
+    def identity_partials(self) -> DataFrame:
+        """Per identity, a mergeable summary of its records.
+
+        ``first`` is the earliest record's order key and rejection flag; each
+        master column keeps its latest non-null value with that value's order
+        key. Summaries of disjoint record sets merge with ``merge_partials``
+        into the summary of their union, so the master can be kept
+        incrementally, batch by batch.
+        """
         rec = self.keyed_records
-        agg = rec.groupBy(*IDENTITY).agg(
+        return rec.groupBy(*IDENTITY).agg(
             F.min_by(
-                F.struct(F.col("leaf_category_id").isNull() | F.col("price_overflow")),
+                F.struct(F.col("ord").alias("ord"), (F.col("leaf_category_id").isNull() | F.col("price_overflow")).alias("rejected")),
                 F.col("ord"),
-            ).alias("_first"),
-            last_non_null("g_brand_id").alias("g_brand_id"),
-            last_non_null("leaf_category_id").alias("g_category_id"),
-            last_non_null("price").alias("display_price_incl_tax"),
+            ).alias("first"),
+            *[
+                F.max_by(F.struct(F.col("ord").alias("ord"), F.col(src).alias("v")), F.when(F.col(src).isNotNull(), F.col("ord"))).alias(dst)
+                for dst, src in MASTER_SOURCES.items()
+            ],
         )
-        return agg.filter(~F.col("_first.col1")).drop("_first")
+
+    def master(self) -> DataFrame:
+        """The product master: per identity, each column's last non-null value."""
+        return master_from_partials(self.identity_partials())
 
     def product_insert(self) -> DataFrame:
         """Insert rows for new identities from their first record, or NG rejects."""

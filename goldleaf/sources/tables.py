@@ -47,6 +47,18 @@ class Tables:
         self._frames: dict[str, DataFrame] = {}
         self._bounded: dict[str, bool] = {}
 
+    def with_frames(self, **frames: DataFrame) -> "Tables":
+        """The same folder with some tables replaced by given DataFrames.
+
+        Incremental runs use this to run the batch operators over one
+        micro-batch of the file listing or of the feed.
+        """
+        other = Tables(self.spark, self.root)
+        other._frames.update(self._frames)
+        other._frames.update(frames)
+        other._bounded.update(self._bounded)
+        return other
+
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.parquet")
 
