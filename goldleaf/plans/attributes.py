@@ -190,7 +190,7 @@ class AttributeMasters:
 
     def __init__(self, t: Tables):
         self.t = t
-        self.run = ProductRun(t)
+        self.run = ProductRun(t, persist=True)
 
     def values(self) -> DataFrame:
         return eav_typed_rows(self.t).select("file_id", "line_no", "attr_cd", "attr_seq", *SLOTS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,15 +98,20 @@ def resolve_record_values(records: DataFrame, t: Tables) -> DataFrame:
 class ProductRun:
     """One full run over a landing folder's tables: the product-side results."""
 
-    def __init__(self, t: Tables):
+    def __init__(self, t: Tables, persist: bool = False):
+        """``persist`` keeps the resolved records (memory, spilling to disk) for jobs
+        that derive several outputs from them, instead of resolving them again
+        for each output; the persisted copy is rebuilt from lineage if lost."""
         self.t = t
+        self.persist = persist
 
     # ------------------------------------------------------------ records
 
     @cached_property
     def records(self) -> DataFrame:
         """Keyed records of accepted PRODUCT files with their resolved values."""
-        return resolve_record_values(keyed(product_records(self.t, True)), self.t)
+        rec = resolve_record_values(keyed(product_records(self.t, True)), self.t)
+        return rec.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else rec
 
     @cached_property
     def keyed_records(self) -> DataFrame:
