@@ -108,3 +108,16 @@ def standardize(c: Column | str, steps: list[tuple[str, str | None]] | None) ->
             raise ValueError(f"unknown standardisation step: {name}")
         out = STEP_FUNCTIONS[name](out, arg)
     return out
+
+
+def embedded_code(c: Column | str, kind: str) -> Column:
+    """The code held in a cell that may be a JSON object, else the trimmed cell.
+
+    A JSON object yields its ``g_<kind>_cd`` member, else its ``<kind>_cd``
+    member (null when it has neither); plain text passes through trimmed.
+    """
+    v = clean(c)
+    return F.when(
+        v.startswith("{"),
+        F.coalesce(F.get_json_object(v, f"$.g_{kind}_cd"), F.get_json_object(v, f"$.{kind}_cd")),
+    ).otherwise(v)

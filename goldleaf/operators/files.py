@@ -7,7 +7,7 @@ the small company dictionary, so they never touch feed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions.text import is_blank, utrim
@@ -182,22 +182,15 @@ def relanded_file_check(t: Tables) -> DataFrame:
     files = t.files.filter(F.upper("target_entity") == "PRODUCT").select(
         "file_id", "file_path", "modified_at"
     )
-    prev = files.select(
-        F.col("file_id").alias("previous_file_id"),
-        F.col("file_path").alias("p_path"),
-        F.col("modified_at").alias("p_mod"),
-    )
-    # the previous file has the greatest earlier modified_at (lowest id on ties);
-    # the self-join is per path, so it grows with re-landings, not with records
-    cand = (
-        files.join(prev, (files.file_path == prev.p_path) & (prev.p_mod < files.modified_at))
-        .groupBy("file_id")
-        .agg(
-            F.max_by(
-                "previous_file_id", F.struct(F.col("p_mod"), -F.col("previous_file_id"))
-            ).alias("previous_file_id")
-        )
-    )
+    # One row per (path, modification time) with the lowest file id; the
+    # previous file of a path is the row before in modification order. The
+    # window holds one row per landing of a path, never pairs of landings.
+    landings = files.groupBy("file_path", "modified_at").agg(F.min("file_id").alias("_rep"))
+    w = Window.partitionBy("file_path").orderBy("modified_at")
+    landings = landings.withColumn("previous_file_id", F.lag("_rep").over(w))
+    cand = files.join(landings.select("file_path", "modified_at", "previous_file_id"), ["file_path", "modified_at"]).filter(
+        F.col("previous_file_id").isNotNull()
+    ).select("file_id", "previous_file_id")
     feed = t.product_feed
     cells = [c for c in feed.columns if c != "file_id"]
     row = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0002")) for c in cells])

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from goldleaf.functions.text import WHITESPACE, clean
+from goldleaf.functions.text import WHITESPACE, clean, embedded_code
 from goldleaf.functions.values import (
     INVALID_TYPE_CAST,
     SOURCE_RAW_NOT_FOUND,
@@ -614,10 +614,7 @@ def embedded_code_extract(spark: SparkSession, root: str) -> DataFrame:
     for attr, cell, kind in specs:
         v = clean(cell)
         is_json = v.startswith("{")
-        code = F.when(
-            is_json,
-            F.coalesce(F.get_json_object(v, f"$.g_{kind}_cd"), F.get_json_object(v, f"$.{kind}_cd")),
-        ).otherwise(v)
+        code = embedded_code(cell, kind)
         parts.append(
             feed.filter(v.isNotNull()).select(
                 "file_id", "line_no", F.lit(attr).alias("attr_cd"), v.alias("raw_value"), code.alias("code"),
