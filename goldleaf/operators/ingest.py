@@ -156,11 +156,12 @@ def attr_unpivot(feed: DataFrame, t: Tables, layout=PRODUCT_LAYOUT) -> DataFrame
     )
 
 
-def attr_first_wins(feed: DataFrame, layout=PRODUCT_LAYOUT) -> DataFrame:
+def attr_first_wins(feed: DataFrame, layout=PRODUCT_LAYOUT, keep: tuple[str, ...] = ()) -> DataFrame:
     """When several cells feed one attribute, keep the earliest non-blank one.
 
     Cells of a record are all in one row, so the earliest non-blank cell per
     attribute is a ``coalesce`` in layout order: no window, no shuffle.
+    ``keep`` names record columns carried onto every attribute row.
     """
     structs = []
     for attr in attributes(layout):
@@ -170,9 +171,9 @@ def attr_first_wins(feed: DataFrame, layout=PRODUCT_LAYOUT) -> DataFrame:
         )
         structs.append(F.struct(F.lit(attr).alias("attr_cd"), chosen.alias("c")))
     return (
-        feed.select("file_id", "line_no", F.inline(F.array(*structs)))
+        feed.select("file_id", "line_no", *keep, F.inline(F.array(*structs)))
         .filter(F.col("c").isNotNull())
-        .select("file_id", "line_no", "attr_cd", F.col("c.column_name").alias("column_name"), F.col("c.value").alias("value"))
+        .select("file_id", "line_no", *keep, "attr_cd", F.col("c.column_name").alias("column_name"), F.col("c.value").alias("value"))
     )
 
 

@@ -70,7 +70,12 @@ def eav_typed_rows(t: Tables) -> DataFrame:
     The file's company, path and modification time ride along for merges and
     provenance.
     """
-    first = ingest.attr_first_wins(t.product_feed)
+    feed = keyed(t.product_feed).join(
+        files_ops.file_company(t.files).select("file_id", "company_cd", "file_path", "modified_at"), "file_id", "left"
+    )
+    first = ingest.attr_first_wins(
+        feed, keep=("company_cd", "file_path", "modified_at", "source_product_cd")
+    )
     defs = t.small("attr_definitions").filter(F.col("is_active") & F.col("is_golden_eav")).select(
         "attr_cd", F.upper("data_type").alias("_dt"), F.col("product_unit_cd").alias("unit_cd")
     )
@@ -87,9 +92,12 @@ def eav_typed_rows(t: Tables) -> DataFrame:
         F.when(dt.isin(*DATE_TYPES), parse_timestamp(v)).alias("value_date"),
         F.when(dt.isin("LIST", "REF"), v).alias("value_cd"),
         "unit_cd",
+        "company_cd",
+        "file_path",
+        "modified_at",
+        "source_product_cd",
     )
-    files = files_ops.file_company(t.files).select("file_id", "company_cd", "file_path", "modified_at")
-    return rows.join(files, "file_id", "left")
+    return rows
 
 
 def eav_typed_slots(spark: SparkSession, root: str) -> DataFrame:
@@ -102,10 +110,6 @@ def eav_typed_slots(spark: SparkSession, root: str) -> DataFrame:
 def provenance_append(spark: SparkSession, root: str) -> DataFrame:
     """Each typed attribute row with its lineage: an ingest entry and an upsert entry."""
     rows = eav_typed_rows(open_tables(spark, root))
-    rows = rows.join(
-        keyed(open_tables(spark, root).product_feed.select("file_id", "line_no", "product_cd", "product_management_cd")),
-        ["file_id", "line_no"],
-    )
     ingest_entry = F.struct(
         F.lit("INGEST").alias("stage"),
         F.concat_ws(":", F.coalesce("file_path", F.lit("")), F.col("line_no").cast("string")).alias("ref"),
@@ -345,9 +349,7 @@ def policy_resolve(spark: SparkSession, root: str) -> DataFrame:
     """The cleansing policy chosen for each staged attribute of every record."""
     t = open_tables(spark, root)
     rec = record_scope(ingest.product_records(t, accepted_only=False), t)
-    cells = ingest.attr_cells(rec.select("file_id", "line_no", *[r.column for r in PRODUCT_LAYOUT]))
-    attrs = cells.select("file_id", "line_no", "attr_cd").distinct()
-    scoped = attrs.join(rec.select("file_id", "line_no", "company_cd", "scope_brand_cd", "scope_category_cd"), ["file_id", "line_no"])
+    scoped = ingest.attr_first_wins(rec, keep=("company_cd", "scope_brand_cd", "scope_category_cd"))
     pid = policy_column(t)
     return scoped.select(
         "file_id", "line_no", "attr_cd", pid.alias("policy_id"),
