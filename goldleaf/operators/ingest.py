@@ -41,15 +41,15 @@ def product_records(t: Tables, accepted_only: bool = True) -> DataFrame:
     """Product feed rows with their file's company and apply-order columns.
 
     With ``accepted_only`` only records of accepted PRODUCT files remain.
-    The file listing is small per record, so the planner broadcasts it.
+    The file listing is small per record and is broadcast after its size check.
     """
     if accepted_only:
         files = accepted_files(t, "PRODUCT").select(
             "file_id", "company_cd", "file_path", "modified_at", "group_company_id"
         )
-        return t.product_feed.join(files, "file_id")
+        return t.product_feed.join(t.listing(files), "file_id")
     files = file_company(t.files).select("file_id", "company_cd", "file_path", "modified_at", "entity")
-    return t.product_feed.join(files, "file_id", "left")
+    return t.product_feed.join(t.listing(files), "file_id", "left")
 
 
 def event_records(t: Tables, accepted_only: bool = True) -> DataFrame:
@@ -57,11 +57,11 @@ def event_records(t: Tables, accepted_only: bool = True) -> DataFrame:
     ev = t.stock_event_feed.dropDuplicates(["file_id", "line_no"])
     if accepted_only:
         files = accepted_files(t, "EVENT").select("file_id", "company_cd", "file_path", "modified_at")
-        return ev.join(files, "file_id")
+        return ev.join(t.listing(files), "file_id")
     files = file_company(t.files).select(
         "file_id", "company_cd", F.col("group_company_cd").alias("source_company_cd"), "modified_at"
     )
-    return ev.join(files, "file_id", "left")
+    return ev.join(t.listing(files), "file_id", "left")
 
 
 def apply_order(*extra: str) -> list[Column]:
@@ -75,7 +75,7 @@ def apply_order(*extra: str) -> list[Column]:
 def product_stage(t: Tables) -> DataFrame:
     """Project product records into staging columns; the file's company is injected."""
     rec = t.product_feed.join(
-        file_company(t.files).filter(F.col("entity") == "PRODUCT").select("file_id", "company_cd"), "file_id"
+        t.listing(file_company(t.files).filter(F.col("entity") == "PRODUCT").select("file_id", "company_cd")), "file_id"
     )
     cols = [
         (product_code(src) if target == "source_product_cd" else clean(src)).alias(target)

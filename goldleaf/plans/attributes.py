@@ -71,7 +71,9 @@ def eav_typed_rows(t: Tables) -> DataFrame:
     provenance.
     """
     feed = keyed(t.product_feed).join(
-        files_ops.file_company(t.files).select("file_id", "company_cd", "file_path", "modified_at"), "file_id", "left"
+        t.listing(files_ops.file_company(t.files).select("file_id", "company_cd", "file_path", "modified_at")),
+        "file_id",
+        "left",
     )
     first = ingest.attr_first_wins(
         feed, keep=("company_cd", "file_path", "modified_at", "source_product_cd")

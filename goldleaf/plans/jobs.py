@@ -443,7 +443,7 @@ def brand_resolution_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per company of product files: records with a brand and the share that resolves."""
     t = open_tables(spark, root)
     files = files_ops.file_company(t.files).filter(F.col("entity") == "PRODUCT").select("file_id", "company_cd")
-    rec = t.product_feed.join(files, "file_id")
+    rec = t.product_feed.join(t.listing(files), "file_id")
     r = resolve_brand(rec, t).filter(F.col("brand_present"))
     counts = r.groupBy("company_cd").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("g_brand_id").isNotNull()).alias("resolved")

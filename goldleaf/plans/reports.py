@@ -32,7 +32,7 @@ def recent_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     t = open_tables(spark, root)
     keys = product_key_extract(spark, root).filter(F.col("status") == "OK")
     files = files_ops.accepted_files(t, "PRODUCT").select("file_id", "modified_at")
-    firsts = keys.join(files, "file_id").groupBy("company_cd", "source_product_cd").agg(
+    firsts = keys.join(t.listing(files), "file_id").groupBy("company_cd", "source_product_cd").agg(
         F.min("modified_at").alias("first_seen_at")
     )
     return firsts.orderBy(F.desc("first_seen_at"), "company_cd", "source_product_cd").limit(k)
@@ -57,7 +57,7 @@ def recent_errors(spark: SparkSession, root: str, k: int = 10, file_id: int | No
         errors = errors.filter(F.col("file_id") == F.lit(file_id))
     files = t.files.select("file_id", "modified_at")
     return (
-        errors.join(files, "file_id", "left")
+        errors.join(t.listing(files), "file_id", "left")
         .orderBy(F.desc("modified_at"), "error_id")
         .limit(k)
         .select("error_id", "error_cd", F.substring("raw_fragment", 1, 200).alias("detail"))

@@ -38,6 +38,28 @@ RULE_TABLES = (
 )
 
 
+# Columns that identify one record of a feed table.
+RECORD_KEYS = {"product_feed": ("file_id", "line_no"), "stock_event_feed": ("file_id", "line_no")}
+
+
+def spread(scan: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """A feed scan spread over every core when it splits into fewer partitions.
+
+    Parquet splits a file only at row-group bounds, so a feed written as a few
+    large row groups reads as a few tasks, and every record-level stage after
+    it (the attribute unpivot multiplies rows by the number of attributes)
+    would run on those tasks alone. Such a scan is hash-partitioned on the
+    record key, which spreads one large file as evenly as many small ones and
+    gives the same partitions when a task is retried. A scan that already has
+    a partition per core (any large landing folder) is left as it is: no
+    shuffle is added. Filters and column pruning still reach the scan.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, *keys)
+
+
 class Tables:
     """The tables of one landing folder, read as ``<root>/<name>.parquet``."""
 
@@ -70,6 +92,8 @@ class Tables:
                 if key not in _RULE_FRAMES:
                     _RULE_FRAMES[key] = self.spark.read.parquet(path)
                 self._frames[name] = _RULE_FRAMES[key]
+            elif name in RECORD_KEYS:
+                self._frames[name] = spread(self.spark.read.parquet(path), RECORD_KEYS[name])
             else:
                 self._frames[name] = self.spark.read.parquet(path)
         return self._frames[name]
@@ -104,6 +128,16 @@ class Tables:
         """Broadcast-hint a lookup derived from rule tables no larger than its sources."""
         return F.broadcast(derived) if self.is_small(*sources) else derived
 
+    def listing(self, derived: DataFrame) -> DataFrame:
+        """Broadcast-hint rows derived from the file listing for a join with feed records.
+
+        The listing holds one row per landed file, so even a very large
+        landing folder gives a listing far smaller than its records; its row
+        count is still checked. The hint also keeps adaptive planning from
+        broadcasting the feed side when a small feed is joined.
+        """
+        return self.hint(derived, "feed_files")
+
     @cached_property
     def files(self) -> DataFrame:
         """One row per file listing (listing duplicates are identical copies)."""
