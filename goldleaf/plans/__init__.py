@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 from collections.abc import Callable
 
-JOB_MODULES = ("jobs", "events", "dictionaries", "matching", "attributes", "reports")
+JOB_MODULES = ("jobs", "events", "dictionaries", "matching", "attributes", "reports", "constraints")
 
 
 def find_job(name: str) -> Callable:

@@ -428,15 +428,21 @@ def product_master_upsert(spark: SparkSession, root: str) -> DataFrame:
     the status columns come from the insert.
     """
     run = ProductRun(open_tables(spark, root))
-    ids = run.identities()
-    master = run.master()
+    return product_master_rows(run, run.identities())
+
+
+PRODUCT_MASTER_COLUMNS = (
+    "g_product_id", "g_product_cd", *IDENTITY, "unit_no", "g_brand_id", "g_category_id",
+    "display_price_incl_tax", "new_used_kbn_cd", "product_status_cd", "stock_existence_cd", "sale_status_cd",
+)
+
+
+def product_master_rows(run: ProductRun, ids: DataFrame) -> DataFrame:
+    """Master rows of a run: identity ids, last non-null fixed columns, status columns of the insert."""
     ins = run.product_insert().filter(F.col("status") == "OK").select(
         *IDENTITY, "unit_no", "new_used_kbn_cd", "product_status_cd", "stock_existence_cd", "sale_status_cd"
     )
-    return ids.join(master, IDENTITY).join(ins, IDENTITY).select(
-        "g_product_id", "g_product_cd", *IDENTITY, "unit_no", "g_brand_id", "g_category_id",
-        "display_price_incl_tax", "new_used_kbn_cd", "product_status_cd", "stock_existence_cd", "sale_status_cd",
-    )
+    return ids.join(run.master(), IDENTITY).join(ins, IDENTITY).select(*PRODUCT_MASTER_COLUMNS)
 
 
 def brand_resolution_rate(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from goldleaf.operators import files as files_ops
 from goldleaf.operators import ingest
 from goldleaf.plans.attributes import SLOTS, AttributeMasters, cleanse_records, upsert_counts
-from goldleaf.plans.jobs import open_tables
+from goldleaf.plans.jobs import open_tables, product_master_rows
 from goldleaf.plans.master import IDENTITY
 
 
@@ -106,10 +106,7 @@ def run_pipeline(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     idents = run.identities(existing_ids)
     written["product_ident"] = _append_new(spark, idents, p["product_ident"], IDENTITY)
     ids = spark.read.parquet(p["product_ident"]).select(*IDENTITY, "g_product_id", "g_product_cd")
-    inserts = run.product_insert().filter(F.col("status") == "OK").select(
-        *IDENTITY, "unit_no", "new_used_kbn_cd", "product_status_cd", "stock_existence_cd", "sale_status_cd"
-    )
-    master = ids.join(run.master(), IDENTITY).join(inserts, IDENTITY)
+    master = product_master_rows(run, ids)
     _overwrite(master, p["product_master"])
     eav = eav_state(masters.values(), masters.product_batches(), IDENTITY).join(ids, IDENTITY)
     _overwrite(eav, p["product_eav"])
