@@ -301,7 +301,7 @@ def _policy_rows(t: Tables) -> tuple[list, dict]:
 
 
 def policy_column(t: Tables) -> Column:
-    """The chosen policy id of a row with ``attr_cd``, ``company_cd`` and the two scope codes.
+    """The chosen policy id of a row with ``attr_cd``, ``company_cd`` and the upper-cased scope codes.
 
     Candidates share the attribute and have no company scope or the row's
     company. In step order (0 last, then policy id), above phase 10 the
@@ -322,9 +322,9 @@ def policy_column(t: Tables) -> Column:
 
         def scope_ok(p) -> Column:
             cond = F.lit(True)
-            for scope, col in (("brand_scope", "scope_brand_cd"), ("category_scope", "scope_category_cd")):
+            for scope, col in (("brand_scope", SCOPE_BRAND_UPPER), ("category_scope", SCOPE_CATEGORY_UPPER)):
                 if p[scope] is not None:
-                    cond = cond & F.coalesce(F.upper(F.col(col)) == F.lit(p[scope].upper()), F.lit(False))
+                    cond = cond & F.coalesce(F.col(col) == F.lit(p[scope].upper()), F.lit(False))
             return cond
 
         scoped = [p for p in cands if p["brand_scope"] is not None or p["category_scope"] is not None]
@@ -339,19 +339,31 @@ def policy_column(t: Tables) -> Column:
     return chain.cast("bigint") if chain is not None else F.lit(None).cast("bigint")
 
 
+# Scope codes upper-cased once per record: policy choice compares them with
+# every scoped candidate, and a conditional chain would otherwise case-map
+# the same cells again for each candidate of each attribute row.
+SCOPE_BRAND_UPPER = "_scope_brand_up"
+SCOPE_CATEGORY_UPPER = "_scope_category_up"
+SCOPE_COLUMNS = ("scope_brand_cd", "scope_category_cd", SCOPE_BRAND_UPPER, SCOPE_CATEGORY_UPPER)
+
+
 def record_scope(records: DataFrame, t: Tables) -> DataFrame:
-    """Records with their brand lookup, category levels and the two scope codes."""
+    """Records with their brand lookup, category levels and the two scope codes (also upper-cased)."""
     r = resolve_categories(resolve_brand(records, t), t)
     dim = t.small("category_dim").select(F.col("g_category_id").alias("_c1"), F.col("g_category_cd").alias("scope_category_cd"))
     r = r.join(dim, r.cat_1 == dim._c1, "left").drop("_c1")
-    return r.withColumn("scope_brand_cd", F.col("g_brand_cd"))
+    return (
+        r.withColumn("scope_brand_cd", F.col("g_brand_cd"))
+        .withColumn(SCOPE_BRAND_UPPER, F.upper("scope_brand_cd"))
+        .withColumn(SCOPE_CATEGORY_UPPER, F.upper("scope_category_cd"))
+    )
 
 
 def policy_resolve(spark: SparkSession, root: str) -> DataFrame:
     """The cleansing policy chosen for each staged attribute of every record."""
     t = open_tables(spark, root)
     rec = record_scope(ingest.product_records(t, accepted_only=False), t)
-    scoped = ingest.attr_first_wins(rec, keep=("company_cd", "scope_brand_cd", "scope_category_cd"))
+    scoped = ingest.attr_first_wins(rec, keep=("company_cd", *SCOPE_COLUMNS))
     pid = policy_column(t)
     return scoped.select(
         "file_id", "line_no", "attr_cd", pid.alias("policy_id"),
@@ -436,7 +448,7 @@ def cleanse_records(t: Tables, accepted_only: bool = True) -> DataFrame:
         )
     )
     long = rec.select(
-        "file_id", "line_no", "company_cd", "scope_brand_cd", "scope_category_cd", "_pkey", F.inline(F.array(*structs))
+        "file_id", "line_no", "company_cd", *SCOPE_COLUMNS, "_pkey", F.inline(F.array(*structs))
     ).filter(F.col("present"))
 
     # policy and definition of every attribute row (rule rows: an expression and two broadcast joins)
