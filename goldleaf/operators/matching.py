@@ -38,20 +38,32 @@ def normalized_match(feed: DataFrame, t: Tables) -> DataFrame:
 # ---------------------------------------------------------------- substrings
 
 
-def substring_match(feed: DataFrame, t: Tables, group: str = "MATERIAL", cell: str = "material") -> DataFrame:
+# Dictionaries up to this many entries are inlined into the plan as one array
+# literal; larger ones are matched with an equi-join instead.
+INLINE_DICTIONARY_MAX = 10_000
+
+
+def substring_match(
+    feed: DataFrame, t: Tables, group: str = "MATERIAL", cell: str = "material", inline_max: int = INLINE_DICTIONARY_MAX
+) -> DataFrame:
     """Dictionary items whose label occurs inside a free-text cell, one row per hit.
 
-    The group's active items (a small rule table) become one array literal,
-    and a higher-order ``filter`` tests them against each cell inside the
-    JVM; the feed is neither shuffled nor joined.
+    The group's active items are a rule table. When their count is within
+    ``inline_max`` they become one array literal, and a higher-order
+    ``filter`` tests them against each cell inside the JVM; the feed is
+    neither shuffled nor joined. A larger dictionary is never brought to the
+    driver: each cell's distinct substrings of the label lengths that occur
+    in the dictionary are exploded and equi-joined with the labels, which
+    finds exactly the same hits without pairing cells with items.
     """
-    items = (
-        t.read("list_items")
-        .filter(F.col("is_active") & (F.col("g_list_group_cd") == group))
-        .select("g_list_item_id", "g_item_cd", "g_item_label")
-        .orderBy("g_list_item_id")
-        .collect()
+    active = t.read("list_items").filter(F.col("is_active") & (F.col("g_list_group_cd") == group)).select(
+        F.col("g_list_item_id").cast("bigint").alias("g_list_item_id"), "g_item_cd", "g_item_label"
     )
+    text = F.col(cell)
+    rows = feed.filter(text.isNotNull())
+    if active.count() > inline_max:
+        return _substring_join(rows, active, text, t)
+    items = active.orderBy("g_list_item_id").collect()
     if not items:
         return feed.select("file_id", "line_no", F.lit(None).cast("bigint").alias("g_list_item_id"), F.lit(None).cast("string").alias("g_item_cd")).limit(0)
     arr = F.array(
@@ -60,15 +72,38 @@ def substring_match(feed: DataFrame, t: Tables, group: str = "MATERIAL", cell: s
             for r in items
         ]
     )
-    text = F.col(cell)
     hits = F.filter(arr, lambda x: F.instr(text, x["label"]) > 0)
     return (
-        feed.filter(text.isNotNull())
-        .select("file_id", "line_no", F.explode(hits).alias("h"))
+        rows.select("file_id", "line_no", F.explode(hits).alias("h"))
         .select("file_id", "line_no", F.col("h.id").alias("g_list_item_id"), F.col("h.cd").alias("g_item_cd"))
     )
 
 
+def _substrings_of_length(text: Column, size: int) -> Column:
+    """Every substring of ``text`` with ``size`` characters (the empty string for size 0)."""
+    if size == 0:
+        return F.array(F.lit(""))
+    n = F.length(text)
+    starts = F.sequence(F.lit(1), n - F.lit(size) + 1)
+    return F.when(n >= size, F.transform(starts, lambda i: F.substring(text, i, size))).otherwise(
+        F.array().cast("array<string>")
+    )
+
+
+def _substring_join(rows: DataFrame, items: DataFrame, text: Column, t: Tables) -> DataFrame:
+    """Substring hits by equi-join: one probe row per distinct substring of a label length."""
+    labels = items.filter(F.col("g_item_label").isNotNull())
+    # the distinct label lengths: bounded by the longest label, not by the dictionary's size
+    lengths = sorted(r[0] for r in labels.select(F.length("g_item_label")).distinct().collect())
+    if not lengths:
+        return rows.select("file_id", "line_no", F.lit(None).cast("bigint").alias("g_list_item_id"), F.lit(None).cast("string").alias("g_item_cd")).limit(0)
+    pieces = [_substrings_of_length(text, size) for size in lengths]
+    probes = rows.select(
+        "file_id", "line_no", F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("_piece")
+    )
+    return probes.join(labels, probes._piece == labels.g_item_label).select("file_id", "line_no", "g_list_item_id", "g_item_cd")
+
+
 # ---------------------------------------------------------------- edit distance
 
 
@@ -203,6 +238,10 @@ def _token_pattern(tokens: list[str]) -> str:
     return "(?iu)(?:" + "|".join("\\Q" + tok.replace("\\E", "\\E\\\\E\\Q") + "\\E" for tok in ordered) + ")"
 
 
+# Bound on the tokens (item codes plus company aliases) of one token dictionary.
+TOKEN_DICTIONARY_MAX = 20_000
+
+
 class TokenDictionary:
     """Colour tokens as rule data: one scan pattern per company and a token-to-item map.
 
@@ -227,7 +266,13 @@ class TokenDictionary:
             .join(items, "g_list_item_id")
             .select(F.col("group_company_cd").alias("company_cd"), F.col("source_attr_nm").alias("token"), "g_list_item_id", "g_item_cd")
         )
-        rows = code_tokens.unionByName(aliases).filter(F.length("token") > 0).collect()
+        tokens = code_tokens.unionByName(aliases).filter(F.length("token") > 0)
+        if tokens.count() > TOKEN_DICTIONARY_MAX:
+            raise ValueError(
+                f"{group} token dictionary exceeds {TOKEN_DICTIONARY_MAX} tokens; "
+                "the scan pattern is built on the driver and is meant for bounded token vocabularies"
+            )
+        rows = tokens.collect()
         common = [r["token"] for r in rows if r["company_cd"] == ""]
         per_company: dict[str, list[str]] = {}
         for r in rows:

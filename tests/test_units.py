@@ -247,3 +247,47 @@ def test_read_delimited_single_line_files_split_over_many_tasks(spark, tmp_path)
         spark.conf.set("spark.sql.files.maxPartitionBytes", prev)
     assert len(out) == 6000
     assert all(int(r.n) == r.line_no for r in out)
+
+
+def test_substring_match_join_path_equals_inline_path(spark):
+    from goldleaf.operators.matching import substring_match
+    from goldleaf.sources.tables import Tables
+
+    # made up for the test: material cells and a MATERIAL dictionary with repeated, empty and null labels
+    items = spark.createDataFrame(
+        [
+            (1, "MATERIAL", "SS", "ステンレス", True),
+            (2, "MATERIAL", "GOLD", "ゴールド", True),
+            (3, "MATERIAL", "K18", "K18", True),
+            (4, "MATERIAL", "K18B", "K18", True),
+            (5, "MATERIAL", "OLD", "ステンレス", False),
+            (6, "MATERIAL", "NULL", None, True),
+            (7, "OTHER", "SS2", "ステンレス", True),
+            (8, "MATERIAL", "GG", "ゴールドゴールド", True),
+        ],
+        "g_list_item_id long, g_list_group_cd string, g_item_cd string, g_item_label string, is_active boolean",
+    )
+    feed = spark.createDataFrame(
+        [
+            (1, 1, "ステンレス/ゴールド"),
+            (1, 2, "K18ゴールドゴールドK18"),
+            (1, 3, None),
+            (1, 4, ""),
+            (1, 5, "K1"),
+            (2, 1, "ゴールド"),
+            (2, 1, "ゴールド"),
+        ],
+        "file_id long, line_no int, material string",
+    )
+
+    class OneTable(Tables):
+        def read(self, name):
+            return items
+
+    t = OneTable(spark, "unused")
+    inline = substring_match(feed, t)
+    joined = substring_match(feed, t, inline_max=0)
+    assert sorted(inline.collect()) == sorted(joined.collect())
+    assert sorted((r.line_no, r.g_list_item_id) for r in inline.filter("file_id = 1").collect()) == [
+        (1, 1), (1, 2), (2, 2), (2, 3), (2, 4), (2, 8)
+    ]
