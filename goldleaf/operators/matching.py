@@ -238,21 +238,30 @@ def _token_pattern(tokens: list[str]) -> str:
     return "(?iu)(?:" + "|".join("\\Q" + tok.replace("\\E", "\\E\\\\E\\Q") + "\\E" for tok in ordered) + ")"
 
 
-# Bound on the tokens (item codes plus company aliases) of one token dictionary.
+# Token vocabularies up to this size are scanned with one regular expression
+# per company; larger ones are scanned with an equi-join.
 TOKEN_DICTIONARY_MAX = 20_000
 
+_EMPTY_HITS = "array<struct<p:int,l:int>>"
+
 
 class TokenDictionary:
-    """Colour tokens as rule data: one scan pattern per company and a token-to-item map.
+    """Colour tokens as rule data: a longest-match scan per company and a token-to-item map.
 
     Tokens are the group's active item codes plus each company's crosswalk
-    aliases of active items. The token rows are read on the driver once and
-    become one pattern per company, held in a small broadcast table; the
-    token-to-item map is keyed by (company, lower-case token), the lowest
-    item id winning among equal spellings.
+    aliases of active items; the token-to-item map is keyed by (company,
+    lower-case token), the lowest item id winning among equal spellings.
+
+    A vocabulary within ``max_tokens`` is read on the driver once and becomes
+    one case-insensitive, longest-first alternation per company, held in a
+    small broadcast table; ``regexp_extract_all`` is then the left-to-right
+    longest-match tokenizer. A larger vocabulary stays distributed: the
+    distinct texts are cut into lower-cased substrings of the vocabulary's
+    token lengths, equi-joined with it, and the same left-to-right scan is
+    replayed over each text's matches with ``aggregate``.
     """
 
-    def __init__(self, t: Tables, group: str = "COLOR"):
+    def __init__(self, t: Tables, group: str = "COLOR", max_tokens: int = TOKEN_DICTIONARY_MAX):
         spark = t.spark
         items = t.read("list_items").filter(F.col("is_active") & (F.col("g_list_group_cd") == group)).select(
             "g_list_item_id", "g_item_cd"
@@ -267,11 +276,10 @@ class TokenDictionary:
             .select(F.col("group_company_cd").alias("company_cd"), F.col("source_attr_nm").alias("token"), "g_list_item_id", "g_item_cd")
         )
         tokens = code_tokens.unionByName(aliases).filter(F.length("token") > 0)
-        if tokens.count() > TOKEN_DICTIONARY_MAX:
-            raise ValueError(
-                f"{group} token dictionary exceeds {TOKEN_DICTIONARY_MAX} tokens; "
-                "the scan pattern is built on the driver and is meant for bounded token vocabularies"
-            )
+        self.inline = tokens.count() <= max_tokens
+        if not self.inline:
+            self._distributed(t, tokens)
+            return
         rows = tokens.collect()
         common = [r["token"] for r in rows if r["company_cd"] == ""]
         per_company: dict[str, list[str]] = {}
@@ -301,14 +309,91 @@ class TokenDictionary:
             )
         )
 
+    def _distributed(self, t: Tables, tokens: DataFrame) -> None:
+        """The token-to-item map as a DataFrame, and the token lengths to cut texts at."""
+        # companies with aliases of their own: at most one per company row
+        self.companies = sorted(
+            r[0] for r in tokens.filter(F.col("company_cd") != "").select("company_cd").distinct().collect()
+        )
+        keys = F.array(*[F.lit(c) for c in ["", *self.companies]])
+        common = tokens.filter(F.col("company_cd") == "").select(
+            F.explode(keys).alias("_mco"), "token", "g_list_item_id", "g_item_cd"
+        )
+        own = tokens.filter(F.col("company_cd") != "").select(
+            F.col("company_cd").alias("_mco"), "token", "g_list_item_id", "g_item_cd"
+        )
+        mapping = (
+            common.unionByName(own)
+            .groupBy("_mco", F.lower("token").alias("_tok"))
+            .agg(F.min_by(F.struct("g_list_item_id", "g_item_cd"), F.col("g_list_item_id")).alias("_i"))
+            .select("_mco", "_tok", F.col("_i.g_list_item_id").alias("_tid"), F.col("_i.g_item_cd").alias("token_item_cd"))
+        )
+        self.items = t.hint(mapping, "list_items", "attr_crosswalk")
+        # distinct token lengths: bounded by the longest token, not by the vocabulary's size
+        self.lengths = sorted(r[0] for r in mapping.select(F.length("_tok")).distinct().collect())
+
     def pattern_key(self, company: Column) -> Column:
-        """The pattern row a company uses: its own, or the common one."""
+        """The vocabulary a company uses: its own (with the common tokens), or the common one."""
         return F.when(company.isin(*self.companies), company).otherwise(F.lit("")) if self.companies else F.lit("")
 
-    def with_pattern(self, records: DataFrame, company_col: str = "company_cd") -> DataFrame:
-        """Add ``_pkey`` and the company's scan ``_pattern`` (a broadcast join)."""
-        r = records.withColumn("_pkey", self.pattern_key(F.col(company_col)))
-        return r.join(self.patterns, r._pkey == self.patterns._pco, "left").drop("_pco")
+    def with_tokens(
+        self, records: DataFrame, text: Column, found: str, leftover: str | None = None, company_col: str = "company_cd"
+    ) -> DataFrame:
+        """Add ``_pkey``, the tokens found in ``text`` left to right (``found``) and, if named, the text
+        left when they are removed (``leftover``, null when nothing is left). A null text finds null."""
+        r = records.withColumn("_pkey", self.pattern_key(F.col(company_col))).withColumn("_ttext", text)
+        if self.inline:
+            r = r.join(self.patterns, r._pkey == self.patterns._pco, "left").drop("_pco")
+            r = r.withColumn(found, F.regexp_extract_all(F.col("_ttext"), F.col("_pattern"), F.lit(0)))
+            if leftover:
+                left = F.regexp_replace(F.col("_ttext"), F.col("_pattern"), F.lit(""))
+                r = r.withColumn(leftover, F.nullif(left, F.lit("")))
+            return r.drop("_pattern", "_ttext")
+        scanned = self._scan(r.select("_pkey", "_ttext").filter(F.col("_ttext").isNotNull()).distinct())
+        cols = [F.col("_f").alias(found)] + ([F.col("_l").alias(leftover)] if leftover else [])
+        scanned = scanned.select("_pkey", "_ttext", *cols)
+        return r.join(scanned, ["_pkey", "_ttext"], "left").drop("_ttext")
+
+    def _scan(self, texts: DataFrame) -> DataFrame:
+        """Longest-match left-to-right scan of distinct (``_pkey``, ``_ttext``) by equi-join."""
+        text = F.col("_ttext")
+        n = F.length(text)
+
+        def cut(size: int) -> Column:
+            starts = F.sequence(F.lit(1), n - F.lit(size) + 1)
+            pieces = F.transform(
+                starts, lambda i: F.struct(i.alias("p"), F.lit(size).alias("l"), F.lower(F.substring(text, i, size)).alias("piece"))
+            )
+            return F.when(n >= size, pieces).otherwise(F.array().cast("array<struct<p:int,l:int,piece:string>>"))
+
+        probes = texts.select("_pkey", "_ttext", F.explode(F.flatten(F.array(*[cut(s) for s in self.lengths]))).alias("_c"))
+        vocab = self.items.select("_mco", "_tok")
+        hits = probes.join(vocab, (probes._pkey == vocab._mco) & (F.col("_c.piece") == vocab._tok))
+        longest = hits.groupBy("_pkey", "_ttext", F.col("_c.p").alias("p")).agg(F.max("_c.l").alias("l"))
+        per_text = longest.groupBy("_pkey", "_ttext").agg(F.map_from_entries(F.collect_list(F.struct("p", "l"))).alias("_m"))
+        j = texts.join(per_text, ["_pkey", "_ttext"], "left")
+        m = F.col("_m")
+        start = F.struct(F.lit(1).alias("next"), F.array().cast(_EMPTY_HITS).alias("hits"), F.lit("").alias("rest"))
+
+        def step(acc: Column, p: Column) -> Column:
+            size = F.try_element_at(m, p)
+            free = p >= acc["next"]
+            take = free & size.isNotNull()
+            return F.struct(
+                F.when(take, p + size).otherwise(acc["next"]).alias("next"),
+                F.when(take, F.concat(acc["hits"], F.array(F.struct(p.alias("p"), size.alias("l"))))).otherwise(acc["hits"]).alias("hits"),
+                F.when(free & size.isNull(), F.concat(acc["rest"], F.substring(text, p, 1))).otherwise(acc["rest"]).alias("rest"),
+            )
+
+        scan = F.when(
+            m.isNull() | (n == 0), F.struct(F.lit(1).alias("next"), F.array().cast(_EMPTY_HITS).alias("hits"), text.alias("rest"))
+        ).otherwise(F.aggregate(F.sequence(F.lit(1), n), start, step))
+        return j.select(
+            "_pkey",
+            "_ttext",
+            F.transform(scan["hits"], lambda h: F.substring(text, h["p"], h["l"])).alias("_f"),
+            F.nullif(scan["rest"], F.lit("")).alias("_l"),
+        )
 
     def item_of(self, tokens: DataFrame, token_col: str) -> DataFrame:
         """Add ``token_item_cd``, the item code of each matched token (a broadcast join)."""
@@ -316,22 +401,22 @@ class TokenDictionary:
         return j.drop("_mco", "_tok", "_tid")
 
 
-def token_route(records: DataFrame, t: Tables, group: str = "COLOR", cell: str = "dial_color") -> DataFrame:
+def token_route(
+    records: DataFrame, t: Tables, group: str = "COLOR", cell: str = "dial_color", max_tokens: int = TOKEN_DICTIONARY_MAX
+) -> DataFrame:
     """Split run-together colour text into dictionary tokens, left to right.
 
-    The scan (``regexp_extract_all`` with the company's longest-first
-    alternation) and the leftover text (``regexp_replace``) run inside the
-    JVM on each record; matched tokens are mapped back to items with a
-    broadcast join.
+    The scan and the leftover text come from ``TokenDictionary.with_tokens``
+    (a regular expression per company inside the JVM, or an equi-join for a
+    very large vocabulary); matched tokens are mapped back to items with a
+    join on the token-to-item map.
     """
-    d = TokenDictionary(t, group)
+    d = TokenDictionary(t, group, max_tokens)
     rec = records.select("file_id", "line_no", "company_cd", clean(cell).alias("_text")).filter(
         F.col("_text").isNotNull()
     )
-    rec = d.with_pattern(rec)
-    found = F.regexp_extract_all(F.col("_text"), F.col("_pattern"), F.lit(0))
-    left = F.nullif(F.regexp_replace(F.col("_text"), F.col("_pattern"), F.lit("")), F.lit(""))
-    scanned = rec.select("file_id", "line_no", "_pkey", found.alias("_found"), left.alias("unmatched"))
+    rec = d.with_tokens(rec, F.col("_text"), "_found", "unmatched")
+    scanned = rec.select("file_id", "line_no", "_pkey", "_found", "unmatched")
     hits = scanned.filter(F.size("_found") > 0).select(
         "file_id", "line_no", "_pkey", "unmatched", F.posexplode("_found").alias("_pos", "_token")
     )

@@ -400,14 +400,14 @@ def cleanse_records(t: Tables, accepted_only: bool = True) -> DataFrame:
     rec = resolve_currency(rec, t)
     rec = resolve_company_code(rec, t, clean("gp_cd"), "gpco")
     tokens = matching.TokenDictionary(t, "COLOR")
-    rec = tokens.with_pattern(rec)
+    rec = tokens.with_tokens(rec, clean("dial_color"), "_colour_tokens")
     null_s = F.lit(None).cast("string")
     null_parts = F.lit(None).cast("array<string>")
     material_parts = F.filter(
         F.transform(F.split(F.col("material"), "/"), lambda p: F.nullif(F.btrim(p, F.lit(WHITESPACE)), F.lit(""))),
         lambda p: p.isNotNull(),
     )
-    colour_tokens = F.regexp_extract_all(clean("dial_color"), F.col("_pattern"), F.lit(0))
+    colour_tokens = F.col("_colour_tokens")
 
     def attr_struct(attr, sid, slb, present, ref_id=None, ref_cd=None, ref_text=None, pre=None, parts=None):
         return F.struct(

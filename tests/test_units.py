@@ -291,3 +291,57 @@ def test_substring_match_join_path_equals_inline_path(spark):
     assert sorted((r.line_no, r.g_list_item_id) for r in inline.filter("file_id = 1").collect()) == [
         (1, 1), (1, 2), (2, 2), (2, 3), (2, 4), (2, 8)
     ]
+
+
+def test_token_scan_by_join_equals_the_regular_expression_scan(spark):
+    from goldleaf.operators.matching import token_route
+    from goldleaf.sources.tables import Tables
+
+    # made up for the test: a colour vocabulary with overlapping codes and per-company aliases
+    items = spark.createDataFrame(
+        [
+            (1, "COLOR", "BLACK", "黒", True),
+            (2, "COLOR", "BLUE", "青", True),
+            (3, "COLOR", "BLUEBLACK", "青黒", True),
+            (4, "COLOR", "RED", "赤", True),
+            (5, "COLOR", "OLD", "旧", False),
+            (6, "SIZE", "L", "L", True),
+        ],
+        "g_list_item_id long, g_list_group_cd string, g_item_cd string, g_item_label string, is_active boolean",
+    )
+    crosswalk = spark.createDataFrame(
+        [
+            (1, "C1", "COLOR", None, "クロ", "LABEL", 1, True),
+            (2, "C1", "COLOR", None, "ブルー", "LABEL", 2, True),
+            (3, "C2", "COLOR", None, "noir", "LABEL", 1, True),
+            (4, "C2", "COLOR", None, "ROUGE", "LABEL", 5, True),
+            (5, "C1", "COLOR", None, "赤色", "LABEL", 4, False),
+        ],
+        "map_id long, group_company_cd string, g_list_group_cd string, source_attr_id string, source_attr_nm string, "
+        "match_mode string, g_list_item_id long, is_active boolean",
+    )
+    records = spark.createDataFrame(
+        [
+            (1, 1, "C1", "blueBlack/red"),
+            (1, 2, "C1", "クロブルーxx"),
+            (1, 3, "C2", "Noir et blue"),
+            (1, 4, "C3", "redredBLUE"),
+            (1, 5, "C1", "nothing here"),
+            (1, 6, "C2", "　"),
+            (1, 7, "C1", None),
+            (1, 8, "C2", "ROUGEblack"),
+            (1, 8, "C2", "ROUGEblack"),
+            (1, 9, "C1", "赤色BLUEBLACKBLUE"),
+        ],
+        "file_id long, line_no int, company_cd string, dial_color string",
+    )
+    t = Tables(spark, "unused").with_frames(list_items=items, attr_crosswalk=crosswalk)
+    by_regex = token_route(records, t)
+    by_join = token_route(records, t, max_tokens=0)
+    assert sorted(by_regex.collect()) == sorted(by_join.collect())
+    got = {(r.line_no, r.token_seq): (r.g_item_cd, r.unmatched) for r in by_join.collect()}
+    assert got[(1, 1)] == ("BLUEBLACK", "/")
+    assert got[(1, 2)] == ("RED", "/")
+    assert got[(2, 1)] == ("BLACK", "xx")
+    assert got[(4, 3)] == ("BLUE", None)
+    assert got[(5, 0)] == (None, "nothing here")
