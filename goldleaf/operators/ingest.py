@@ -8,7 +8,7 @@ idempotency key and their quantity checked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions.text import clean, fold_digits, is_blank, product_code
@@ -19,7 +19,7 @@ from goldleaf.operators.files import (
     file_audit,
     file_company,
 )
-from goldleaf.sources.layout import EVENT_CELLS, PRODUCT_CELLS, PRODUCT_LAYOUT, attributes, mapped, pair
+from goldleaf.sources.layout import PRODUCT_CELLS, PRODUCT_LAYOUT, attributes, mapped, pair
 from goldleaf.sources.tables import Tables
 
 MAP_NOT_FOUND = "MAP_NOT_FOUND"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.functions.text import blank_to_null, clean, product_code, reformat_date, standardize, upper_invariant, utrim
+from goldleaf.functions.text import blank_to_null, clean, reformat_date, standardize, upper_invariant, utrim
 from goldleaf.functions.values import date_grade, number_grade, text_grade
 from goldleaf.operators import files as files_ops
 from goldleaf.operators import ingest
