@@ -198,6 +198,10 @@ class AttributeMasters:
         self.t = t
         self.run = ProductRun(t, persist=True)
 
+    def release(self) -> None:
+        """Drop the kept resolved records; call once every output of these merges is written."""
+        self.run.release()
+
     def values(self) -> DataFrame:
         return eav_typed_rows(self.t).select("file_id", "line_no", "attr_cd", "attr_seq", *SLOTS)
 
@@ -244,7 +248,11 @@ def model_eav_merge(spark: SparkSession, root: str) -> DataFrame:
 def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted product file: inserts, updates, skips and errors of the merge, and the status."""
     t = open_tables(spark, root)
-    masters = AttributeMasters(t)
+    return merge_counts(t, AttributeMasters(t))
+
+
+def merge_counts(t: Tables, masters: AttributeMasters) -> DataFrame:
+    """Upsert counts and status per accepted product file, from the merges of ``masters``."""
     run = masters.run
     eav_actions, eav_gone = masters.product_merge()
     ins = run.product_insert()

@@ -113,6 +113,11 @@ class ProductRun:
         rec = resolve_record_values(keyed(product_records(self.t, True)), self.t)
         return rec.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else rec
 
+    def release(self) -> None:
+        """Drop the kept copy of the resolved records once every output that reads them is computed."""
+        if self.persist and "records" in self.__dict__:
+            self.records.unpersist()
+
     @cached_property
     def keyed_records(self) -> DataFrame:
         """Records with a product key (blank product codes are skipped)."""

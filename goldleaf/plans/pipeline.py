@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.operators import files as files_ops
 from goldleaf.operators import ingest
-from goldleaf.plans.attributes import SLOTS, AttributeMasters, cleanse_records, upsert_counts
+from goldleaf.plans.attributes import SLOTS, AttributeMasters, cleanse_records, merge_counts
 from goldleaf.plans.jobs import open_tables, product_master_rows
 from goldleaf.plans.master import IDENTITY
 
@@ -142,11 +142,12 @@ def run_pipeline(spark: SparkSession, root: str, out: str) -> dict[str, int]:
         F.when((F.col("cleanse_warn") == 0) & (F.col("cleanse_ng") == 0), F.lit("SUCCESS"))
         .when(F.col("cleanse_ok") > 0, F.lit("PARTIAL")).otherwise(F.lit("FAILED")),
     )
-    up = upsert_counts(spark, root).select(
+    up = merge_counts(t, masters).select(
         "file_id", *[F.col(c).alias(f"upsert_{c}") for c in ("inserts", "updates", "skips", "errors", "status")]
     )
     keys = files_ops.batch_register(t.files)
     batches = keys.join(audit, "file_id", "left").join(cl, "file_id", "left").join(up, "file_id", "left")
     written["batch_run"] = _append_new(spark, batches, p["batch_run"], ["batch_key"])
+    masters.release()
     return written
 
