@@ -101,6 +101,7 @@ def _substring_join(rows: DataFrame, items: DataFrame, text: Column, t: Tables)
     probes = rows.select(
         "file_id", "line_no", F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("_piece")
     )
+    labels = t.hint(labels, "list_items")
     return probes.join(labels, probes._piece == labels.g_item_label).select("file_id", "line_no", "g_list_item_id", "g_item_cd")
 
 
