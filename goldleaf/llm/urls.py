@@ -12,14 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldleaf.llm.bloom import block_count, bloom_filter, possible_hits
 from goldleaf.llm.tables import read_table
 
-# The filter is a table of blocks of four 64-bit words. Its size is bounded, so it can be broadcast:
-# a list too long for it only makes the filter pass more keys on to the exact join.
-MAX_BLOCKS = 1 << 18
-KEYS_PER_BLOCK = 20
-WORDS = 4
-
 # A list of at most this many entries is sent to every task for the exact join.
 BROADCAST_ENTRIES = 100_000
 
@@ -47,37 +42,6 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _masks(key: Column) -> list[Column]:
-    """One bit of each word of the key's block."""
-    h = F.xxhash64(key, F.lit(1))
-    one = F.lit(1).cast("long")
-    return [F.call_function("shiftleft", one, (F.shiftrightunsigned(h, 6 * i) % 64).cast("int")) for i in range(WORDS)]
-
-
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks))
-
-
-def bloom_filter(keys: DataFrame, column: str, blocks: int) -> DataFrame:
-    """A row (block, w0..w3) for every block that holds a key."""
-    masks = _masks(F.col(column))
-    return (
-        keys.select(_block(F.col(column), blocks).alias("block"), *(m.alias(f"m{i}") for i, m in enumerate(masks)))
-        .groupBy("block")
-        .agg(*(F.bit_or(f"m{i}").alias(f"w{i}") for i in range(WORDS)))
-    )
-
-
-def possible_hits(rows: DataFrame, column: str, bloom: DataFrame, blocks: int) -> DataFrame:
-    """The rows whose key the filter may hold: all that are listed, and few others."""
-    test = F.lit(True)
-    for i, mask in enumerate(_masks(F.col(column))):
-        test = test & (F.col(f"w{i}").bitwiseAND(mask) != 0)
-    # At most ``blocks`` rows of five longs: safe to broadcast whatever the list's length.
-    probed = rows.withColumn("block", _block(F.col(column), blocks)).join(F.broadcast(bloom), "block")
-    return probed.where(test).drop("block", *(f"w{i}" for i in range(WORDS)))
-
-
 def judge_urls(pages: DataFrame, entries: DataFrame, url: str = "url", otherwise: str = "allow") -> DataFrame:
     """The pages' columns and host, path, rule and verdict of each URL.
 
@@ -96,7 +60,7 @@ def judge_urls(pages: DataFrame, entries: DataFrame, url: str = "url", otherwise
              F.first(F.size(F.split("host", r"\."))).alias("labels"), F.first(F.length("path")).alias("path_length"))
     )
     count = entries.count()
-    blocks = min(MAX_BLOCKS, max(1, count // KEYS_PER_BLOCK))
+    blocks = block_count(count)
     # Host depths and path lengths that occur: as many as URLs are long at most, however long the list is.
     shapes = entries.select("labels", "path_length").distinct().collect()
     keys = [

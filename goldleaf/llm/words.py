@@ -1,8 +1,8 @@
 """Words of many texts at once, as byte ranges and 64-bit hashes.
 
 Operators that look at every word of a corpus read texts as Arrow batches and
-work on the UTF-8 bytes with numpy: a word is a run of bytes other than the
-six ASCII white-space bytes, A-Z count as a-z. Nothing is copied per word.
+work on the UTF-8 bytes with numpy: a word is a run of bytes other than those that
+separate words. Nothing is copied per word.
 A batch is handed out in slices of a few MB of text, so memory does not grow
 with the size of the batches that Spark sends; a longer text is a slice of
 its own.
@@ -36,9 +36,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-# One value for each byte; white space adds nothing to a word's hash.
-BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
-BYTE_VALUE = np.where(SPACE, np.uint64(0), BYTE_VALUE[LOWER])
+_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
+
+
+class Alphabet(NamedTuple):
+    """between: bytes that separate words; value: what each byte adds to a word's hash, 0 for those."""
+
+    between: np.ndarray
+    value: np.ndarray
+
+
+def alphabet(between: np.ndarray, lower: bool = True) -> Alphabet:
+    return Alphabet(between, np.where(between, np.uint64(0), _BYTE_VALUE[LOWER] if lower else _BYTE_VALUE))
+
+
+FOLDED = alphabet(SPACE)  # A-Z count as a-z
+EXACT = alphabet(SPACE, lower=False)
+# Words of letters: every other ASCII character separates them as well.
+LETTERS = alphabet(np.array([b < 128 and not chr(b).isalpha() for b in range(256)]))
 
 _POWERS: dict[int, np.ndarray] = {}
 
@@ -94,14 +109,27 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Every word of the texts."""
+def cut_long(data: np.ndarray, start: np.ndarray, end: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words, with longer ones cut into parts of at most ``longest`` bytes, between characters."""
+    parts = -(-(end - start) // (longest - 3))
+    if len(parts) == 0 or parts.max() == 1:
+        return start, end
+    step = np.arange(int(parts.sum())) - np.repeat(np.cumsum(parts) - parts, parts)
+    cut = np.repeat(start, parts) + step * (longest - 3)
+    for _ in range(3):
+        cut -= (step > 0) & (data[cut] & 0xC0 == 0x80)  # a character's second to fourth byte
+    last = step == np.repeat(parts, parts) - 1
+    return cut, np.where(last, np.repeat(end, parts), np.append(cut[1:], 0))
+
+
+def words_of(texts: pa.Array, kind: Alphabet = FOLDED, longest: int | None = None) -> Words:
+    """Every word of the texts; those of more than ``longest`` bytes count as several."""
     data, offsets = text_bytes(texts)
     n = len(data)
     if n == 0:
         none = np.zeros(0, np.int64)
         return Words(data, offsets, none, none, none, np.zeros(0, np.uint64))
-    space = SPACE[data]
+    space = kind.between[data]
     edge = np.zeros(n + 1, dtype=bool)  # a text begins here
     edge[offsets] = True
     begins = ~space
@@ -111,7 +139,9 @@ def words_of(texts: pa.Array) -> Words:
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     if len(start) == 0:
         return Words(data, offsets, start, start, end, np.zeros(0, np.uint64))
-    summed = np.add.reduceat(BYTE_VALUE[data] * powers(_BASE, n), start)
+    if longest:
+        start, end = cut_long(data, start, end, longest)
+    summed = np.add.reduceat(kind.value[data] * powers(_BASE, n), start)
     hashed = mix(summed * powers(pow(_BASE, -1, 1 << 64), n)[start])
     row = np.searchsorted(offsets, start, side="right") - 1
     return Words(data, offsets, row, start, end, hashed)
