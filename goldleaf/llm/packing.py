@@ -130,7 +130,11 @@ def sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
     )
 
 
+def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Documents tokenized by the public vocabulary in TOKENIZER_DIR, or another, and packed; one row per piece."""
+    return pack(materialize(token_pieces(documents, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens, one row per piece."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(materialize(token_pieces(read_table(spark, folder, "documents"), tokenizer)))
+    """All documents packed into sequences of 1024 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"))
