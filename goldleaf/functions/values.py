@@ -17,7 +17,8 @@ SOURCE_RAW_NOT_FOUND = "SOURCE_RAW_NOT_FOUND"
 INVALID_TYPE_CAST = "INVALID_TYPE_CAST"
 
 NUMBER_TYPE = "decimal(18,4)"
-MASTER_NUMBER_TYPE = "decimal(12,2)"
+MASTER_NUMBER_TYPE = "decimal(17,2)"
+MASTER_NUMBER_LIMIT = 10**10
 
 # A plain decimal number with an optional sign and exponent.
 _NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -61,12 +62,13 @@ def number_grade(c: Column | str) -> tuple[Column, Column, Column]:
 
 
 def master_price(value_num: Column) -> Column:
-    """A parsed number as a master price: ``decimal(12,2)``, null when 10^10 or more."""
-    return F.when(F.abs(value_num) < F.lit(10**10), value_num.try_cast(MASTER_NUMBER_TYPE))
+    """A parsed number as a master price: rounded half up to 2 places, null when that is 10^10 or more."""
+    rounded = value_num.cast(MASTER_NUMBER_TYPE)
+    return F.when(rounded < F.lit(MASTER_NUMBER_LIMIT), rounded)
 
 
 def price_overflows(value_num: Column) -> Column:
-    return F.coalesce(F.abs(value_num) >= F.lit(10**10), F.lit(False))
+    return F.coalesce(value_num.cast(MASTER_NUMBER_TYPE) >= F.lit(MASTER_NUMBER_LIMIT), F.lit(False))
 
 
 # Date layouts tried in order against the whole trimmed cell.

@@ -138,9 +138,17 @@ def attr_cells(feed: DataFrame, layout=PRODUCT_LAYOUT) -> DataFrame:
     return feed.select("file_id", "line_no", F.inline(cells)).filter(F.col("value").isNotNull())
 
 
+def one_definition(t: Tables, kept: Column) -> DataFrame:
+    """The attribute definitions that meet ``kept``; of several for one attribute, that with the lowest id."""
+    rows = t.read("attr_definitions").filter(kept)
+    columns = [c for c in rows.columns if c != "attr_cd"]
+    first = rows.groupBy("attr_cd").agg(F.min_by(F.struct(*columns), F.col("attr_id")).alias("_first"))
+    return t.hint(first.select("attr_cd", "_first.*"), "attr_definitions")
+
+
 def attr_unpivot(feed: DataFrame, t: Tables, layout=PRODUCT_LAYOUT) -> DataFrame:
     """Wide to long: one row per non-blank mapped cell, with the attribute's data type."""
-    defs = t.small("attr_definitions").filter(F.col("is_active")).select("attr_cd", "data_type")
+    defs = one_definition(t, F.col("is_active")).select("attr_cd", "data_type")
     return (
         attr_cells(feed, layout)
         .join(defs, "attr_cd", "left")

@@ -268,11 +268,15 @@ def resolve_list(records: DataFrame, t: Tables, group: Column, id_value: Column,
 
 
 def resolve_company_code(records: DataFrame, t: Tables, code: Column, prefix: str) -> DataFrame:
-    """Look a company code up among active companies (exact): adds ``{prefix}_cd`` and ``_id``."""
-    comp = t.small("companies").filter(F.col("is_active")).select(
+    """Look a company code up among active companies (exact): adds ``{prefix}_cd`` and ``_id``.
+
+    Of companies that share a code, the one with the lowest id counts.
+    """
+    first = F.min_by(F.struct("group_company_id", "default_currency_cd"), F.col("group_company_id")).alias("_first")
+    comp = t.hint(t.read("companies").filter(F.col("is_active")).groupBy("group_company_cd").agg(first), "companies").select(
         F.col("group_company_cd").alias(f"{prefix}_cd"),
-        F.col("group_company_id").alias(f"{prefix}_id"),
-        F.col("default_currency_cd").alias(f"{prefix}_currency"),
+        F.col("_first.group_company_id").alias(f"{prefix}_id"),
+        F.col("_first.default_currency_cd").alias(f"{prefix}_currency"),
     )
     r = records.withColumn(f"_{prefix}_key", code)
     return r.join(comp, r[f"_{prefix}_key"] == comp[f"{prefix}_cd"], "left").drop(f"_{prefix}_key")
@@ -283,7 +287,7 @@ def resolve_currency(records: DataFrame, t: Tables) -> DataFrame:
     r = resolve_company_code(records, t, F.col("company_cd"), "_cur")
     items = t.small("list_items").filter(F.col("is_active") & (F.col("g_list_group_cd") == "CURRENCY")).select(
         F.col("g_item_cd").alias("_ccd")
-    )
+    ).distinct()
     r = r.join(items, upper_invariant(clean("_cur_currency")) == items._ccd, "left")
     return (
         r.withColumn("currency_cd", F.col("_ccd"))

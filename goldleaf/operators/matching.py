@@ -38,45 +38,27 @@ def normalized_match(feed: DataFrame, t: Tables) -> DataFrame:
 # ---------------------------------------------------------------- substrings
 
 
-# Dictionaries up to this many entries are inlined into the plan as one array
-# literal; larger ones are matched with an equi-join instead.
-INLINE_DICTIONARY_MAX = 10_000
-
-
-def substring_match(
-    feed: DataFrame, t: Tables, group: str = "MATERIAL", cell: str = "material", inline_max: int = INLINE_DICTIONARY_MAX
-) -> DataFrame:
+def substring_match(feed: DataFrame, t: Tables, group: str = "MATERIAL", cell: str = "material") -> DataFrame:
     """Dictionary items whose label occurs inside a free-text cell, one row per hit.
 
-    The group's active items are a rule table. When their count is within
-    ``inline_max`` they become one array literal, and a higher-order
-    ``filter`` tests them against each cell inside the JVM; the feed is
-    neither shuffled nor joined. A larger dictionary is never brought to the
-    driver: each cell's distinct substrings of the label lengths that occur
-    in the dictionary are exploded and equi-joined with the labels, which
-    finds exactly the same hits without pairing cells with items.
+    Each cell's distinct substrings of the label lengths that occur in the
+    dictionary are equi-joined with the labels, which finds every hit without
+    testing each cell against each item. Work per cell depends on its length,
+    not on the dictionary's.
     """
-    active = t.read("list_items").filter(F.col("is_active") & (F.col("g_list_group_cd") == group)).select(
+    items = t.read("list_items").filter(F.col("is_active") & (F.col("g_list_group_cd") == group)).select(
         F.col("g_list_item_id").cast("bigint").alias("g_list_item_id"), "g_item_cd", "g_item_label"
     )
     text = F.col(cell)
-    rows = feed.filter(text.isNotNull())
-    if active.count() > inline_max:
-        return _substring_join(rows, active, text, t)
-    items = active.orderBy("g_list_item_id").collect()
-    if not items:
-        return feed.select("file_id", "line_no", F.lit(None).cast("bigint").alias("g_list_item_id"), F.lit(None).cast("string").alias("g_item_cd")).limit(0)
-    arr = F.array(
-        *[
-            F.struct(F.lit(r[0]).cast("bigint").alias("id"), F.lit(r[1]).alias("cd"), F.lit(r[2]).alias("label"))
-            for r in items
-        ]
-    )
-    hits = F.filter(arr, lambda x: F.instr(text, x["label"]) > 0)
-    return (
-        rows.select("file_id", "line_no", F.explode(hits).alias("h"))
-        .select("file_id", "line_no", F.col("h.id").alias("g_list_item_id"), F.col("h.cd").alias("g_item_cd"))
+    labels = items.filter(F.col("g_item_label").isNotNull())
+    # the distinct label lengths: bounded by the longest label, not by the dictionary's size
+    lengths = sorted(r[0] for r in labels.select(F.length("g_item_label")).distinct().collect())
+    pieces = [_substrings_of_length(text, size) for size in lengths] or [F.array().cast("array<string>")]
+    probes = feed.filter(text.isNotNull()).select(
+        "file_id", "line_no", F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("_piece")
     )
+    labels = t.hint(labels, "list_items")
+    return probes.join(labels, probes._piece == labels.g_item_label).select("file_id", "line_no", "g_list_item_id", "g_item_cd")
 
 
 def _substrings_of_length(text: Column, size: int) -> Column:
@@ -90,21 +72,6 @@ def _substrings_of_length(text: Column, size: int) -> Column:
     )
 
 
-def _substring_join(rows: DataFrame, items: DataFrame, text: Column, t: Tables) -> DataFrame:
-    """Substring hits by equi-join: one probe row per distinct substring of a label length."""
-    labels = items.filter(F.col("g_item_label").isNotNull())
-    # the distinct label lengths: bounded by the longest label, not by the dictionary's size
-    lengths = sorted(r[0] for r in labels.select(F.length("g_item_label")).distinct().collect())
-    if not lengths:
-        return rows.select("file_id", "line_no", F.lit(None).cast("bigint").alias("g_list_item_id"), F.lit(None).cast("string").alias("g_item_cd")).limit(0)
-    pieces = [_substrings_of_length(text, size) for size in lengths]
-    probes = rows.select(
-        "file_id", "line_no", F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("_piece")
-    )
-    labels = t.hint(labels, "list_items")
-    return probes.join(labels, probes._piece == labels.g_item_label).select("file_id", "line_no", "g_list_item_id", "g_item_cd")
-
-
 # ---------------------------------------------------------------- edit distance
 
 
@@ -226,24 +193,17 @@ def synonym_dictionary(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------- colour tokens
 
 
-def _token_pattern(tokens: list[str]) -> str:
-    """A case-insensitive alternation of quoted tokens, longest first.
-
-    Java's regex engine tries alternatives in order, so at each position the
-    longest token that starts there wins; a scan with this pattern is the
-    left-to-right longest-match tokenizer.
-    """
-    ordered = sorted(set(tokens), key=lambda s: (-len(s), s))
-    if not ordered:
-        return "(?!)"
-    return "(?iu)(?:" + "|".join("\\Q" + tok.replace("\\E", "\\E\\\\E\\Q") + "\\E" for tok in ordered) + ")"
+_EMPTY_HITS = "array<struct<p:int,l:int>>"
 
 
-# Token vocabularies up to this size are scanned with one regular expression
-# per company; larger ones are scanned with an equi-join.
-TOKEN_DICTIONARY_MAX = 20_000
+def fold_case(text: Column) -> Column:
+    """Lower case, character by character, so that positions and lengths stay.
 
-_EMPTY_HITS = "array<struct<p:int,l:int>>"
+    Three characters are settled beforehand: long s is an s, sigma has one
+    lower-case form wherever it stands, and I with a dot, whose lower-case form
+    has two characters, equals only itself.
+    """
+    return F.lower(F.translate(text, "\u017f\u03a3\u03c2\u0130", "s\u03c3\u03c3\ue000"))
 
 
 class TokenDictionary:
@@ -253,17 +213,13 @@ class TokenDictionary:
     aliases of active items; the token-to-item map is keyed by (company,
     lower-case token), the lowest item id winning among equal spellings.
 
-    A vocabulary within ``max_tokens`` is read on the driver once and becomes
-    one case-insensitive, longest-first alternation per company, held in a
-    small broadcast table; ``regexp_extract_all`` is then the left-to-right
-    longest-match tokenizer. A larger vocabulary stays distributed: the
-    distinct texts are cut into lower-cased substrings of the vocabulary's
-    token lengths, equi-joined with it, and the same left-to-right scan is
-    replayed over each text's matches with ``aggregate``.
+    The vocabulary stays a table whatever its size: distinct texts are cut
+    into substrings of the token lengths that occur, folded as the tokens are
+    and equi-joined with them, and each text's matches are then taken from left
+    to right, the longest first.
     """
 
-    def __init__(self, t: Tables, group: str = "COLOR", max_tokens: int = TOKEN_DICTIONARY_MAX):
-        spark = t.spark
+    def __init__(self, t: Tables, group: str = "COLOR"):
         items = t.read("list_items").filter(F.col("is_active") & (F.col("g_list_group_cd") == group)).select(
             "g_list_item_id", "g_item_cd"
         )
@@ -277,41 +233,6 @@ class TokenDictionary:
             .select(F.col("group_company_cd").alias("company_cd"), F.col("source_attr_nm").alias("token"), "g_list_item_id", "g_item_cd")
         )
         tokens = code_tokens.unionByName(aliases).filter(F.length("token") > 0)
-        self.inline = tokens.count() <= max_tokens
-        if not self.inline:
-            self._distributed(t, tokens)
-            return
-        rows = tokens.collect()
-        common = [r["token"] for r in rows if r["company_cd"] == ""]
-        per_company: dict[str, list[str]] = {}
-        for r in rows:
-            if r["company_cd"] != "":
-                per_company.setdefault(r["company_cd"], []).append(r["token"])
-        mapping: dict[tuple[str, str], tuple[int, str]] = {}
-        companies = set(per_company) | {""}
-        for r in rows:
-            targets = companies if r["company_cd"] == "" else {r["company_cd"]}
-            for co in targets:
-                key = (co, r["token"].lower())
-                cur = mapping.get(key)
-                if cur is None or r["g_list_item_id"] < cur[0]:
-                    mapping[key] = (r["g_list_item_id"], r["g_item_cd"])
-        self.companies = sorted(per_company)
-        self.patterns = F.broadcast(
-            spark.createDataFrame(
-                [(co, _token_pattern(common + per_company.get(co, []))) for co in sorted(companies)],
-                "_pco string, _pattern string",
-            )
-        )
-        self.items = F.broadcast(
-            spark.createDataFrame(
-                [(co, tok, iid, cd) for (co, tok), (iid, cd) in sorted(mapping.items())],
-                "_mco string, _tok string, _tid bigint, token_item_cd string",
-            )
-        )
-
-    def _distributed(self, t: Tables, tokens: DataFrame) -> None:
-        """The token-to-item map as a DataFrame, and the token lengths to cut texts at."""
         # companies with aliases of their own: at most one per company row
         self.companies = sorted(
             r[0] for r in tokens.filter(F.col("company_cd") != "").select("company_cd").distinct().collect()
@@ -325,11 +246,12 @@ class TokenDictionary:
         )
         mapping = (
             common.unionByName(own)
-            .groupBy("_mco", F.lower("token").alias("_tok"))
+            .groupBy("_mco", fold_case(F.col("token")).alias("_tok"))
             .agg(F.min_by(F.struct("g_list_item_id", "g_item_cd"), F.col("g_list_item_id")).alias("_i"))
             .select("_mco", "_tok", F.col("_i.g_list_item_id").alias("_tid"), F.col("_i.g_item_cd").alias("token_item_cd"))
         )
-        self.items = t.hint(mapping, "list_items", "attr_crosswalk")
+        # The common tokens are repeated for each company, so the map itself is what must be small.
+        self.items = t.bounded(mapping)
         # distinct token lengths: bounded by the longest token, not by the vocabulary's size
         self.lengths = sorted(r[0] for r in mapping.select(F.length("_tok")).distinct().collect())
 
@@ -343,13 +265,6 @@ class TokenDictionary:
         """Add ``_pkey``, the tokens found in ``text`` left to right (``found``) and, if named, the text
         left when they are removed (``leftover``, null when nothing is left). A null text finds null."""
         r = records.withColumn("_pkey", self.pattern_key(F.col(company_col))).withColumn("_ttext", text)
-        if self.inline:
-            r = r.join(self.patterns, r._pkey == self.patterns._pco, "left").drop("_pco")
-            r = r.withColumn(found, F.regexp_extract_all(F.col("_ttext"), F.col("_pattern"), F.lit(0)))
-            if leftover:
-                left = F.regexp_replace(F.col("_ttext"), F.col("_pattern"), F.lit(""))
-                r = r.withColumn(leftover, F.nullif(left, F.lit("")))
-            return r.drop("_pattern", "_ttext")
         scanned = self._scan(r.select("_pkey", "_ttext").filter(F.col("_ttext").isNotNull()).distinct())
         cols = [F.col("_f").alias(found)] + ([F.col("_l").alias(leftover)] if leftover else [])
         scanned = scanned.select("_pkey", "_ttext", *cols)
@@ -363,11 +278,11 @@ class TokenDictionary:
         def cut(size: int) -> Column:
             starts = F.sequence(F.lit(1), n - F.lit(size) + 1)
             pieces = F.transform(
-                starts, lambda i: F.struct(i.alias("p"), F.lit(size).alias("l"), F.lower(F.substring(text, i, size)).alias("piece"))
+                starts, lambda i: F.struct(i.alias("p"), F.lit(size).alias("l"), fold_case(F.substring(text, i, size)).alias("piece"))
             )
             return F.when(n >= size, pieces).otherwise(F.array().cast("array<struct<p:int,l:int,piece:string>>"))
 
-        probes = texts.select("_pkey", "_ttext", F.explode(F.flatten(F.array(*[cut(s) for s in self.lengths]))).alias("_c"))
+        probes = texts.select("_pkey", "_ttext", F.explode(F.flatten(F.array(*[cut(s) for s in self.lengths] or [F.array().cast("array<struct<p:int,l:int,piece:string>>")]))).alias("_c"))
         vocab = self.items.select("_mco", "_tok")
         hits = probes.join(vocab, (probes._pkey == vocab._mco) & (F.col("_c.piece") == vocab._tok))
         longest = hits.groupBy("_pkey", "_ttext", F.col("_c.p").alias("p")).agg(F.max("_c.l").alias("l"))
@@ -398,21 +313,17 @@ class TokenDictionary:
 
     def item_of(self, tokens: DataFrame, token_col: str) -> DataFrame:
         """Add ``token_item_cd``, the item code of each matched token (a broadcast join)."""
-        j = tokens.join(self.items, (tokens._pkey == self.items._mco) & (F.lower(tokens[token_col]) == self.items._tok), "left")
+        j = tokens.join(self.items, (tokens._pkey == self.items._mco) & (fold_case(tokens[token_col]) == self.items._tok), "left")
         return j.drop("_mco", "_tok", "_tid")
 
 
-def token_route(
-    records: DataFrame, t: Tables, group: str = "COLOR", cell: str = "dial_color", max_tokens: int = TOKEN_DICTIONARY_MAX
-) -> DataFrame:
+def token_route(records: DataFrame, t: Tables, group: str = "COLOR", cell: str = "dial_color") -> DataFrame:
     """Split run-together colour text into dictionary tokens, left to right.
 
-    The scan and the leftover text come from ``TokenDictionary.with_tokens``
-    (a regular expression per company inside the JVM, or an equi-join for a
-    very large vocabulary); matched tokens are mapped back to items with a
-    join on the token-to-item map.
+    ``TokenDictionary`` finds the tokens and the text left over; matched tokens
+    are mapped back to items with a join on the token-to-item map.
     """
-    d = TokenDictionary(t, group, max_tokens)
+    d = TokenDictionary(t, group)
     rec = records.select("file_id", "line_no", "company_cd", clean(cell).alias("_text")).filter(
         F.col("_text").isNotNull()
     )

@@ -78,7 +78,7 @@ def eav_typed_rows(t: Tables) -> DataFrame:
     first = ingest.attr_first_wins(
         feed, keep=("company_cd", "file_path", "modified_at", "source_product_cd")
     )
-    defs = t.small("attr_definitions").filter(F.col("is_active") & F.col("is_golden_eav")).select(
+    defs = ingest.one_definition(t, F.col("is_active") & F.col("is_golden_eav")).select(
         "attr_cd", F.upper("data_type").alias("_dt"), F.col("product_unit_cd").alias("unit_cd")
     )
     j = first.join(defs, "attr_cd")
@@ -90,7 +90,7 @@ def eav_typed_rows(t: Tables) -> DataFrame:
         "attr_cd",
         F.lit(1).cast("smallint").alias("attr_seq"),
         F.when(dt.isin("TEXT", "LIST", "REF"), v).alias("value_text"),
-        F.when(dt == "NUM", master_price(parse_number(v))).cast("decimal(12,2)").alias("value_num"),
+        F.when(dt == "NUM", master_price(parse_number(v))).alias("value_num"),
         F.when(dt.isin(*DATE_TYPES), parse_timestamp(v)).alias("value_date"),
         F.when(dt.isin("LIST", "REF"), v).alias("value_cd"),
         "unit_cd",

@@ -307,10 +307,6 @@ class ProductRun:
         return agg.select(*MODEL, F.map_from_entries(kept).alias("provenance"))
 
 
-def currency_of(records: DataFrame, t: Tables) -> DataFrame:
-    return resolve_currency(records, t)
-
-
 def golden_pivot_rows(t: Tables) -> DataFrame:
     """Promoted attributes of every keyed record as master columns."""
     rec = keyed(product_records(t, accepted_only=False))

@@ -50,8 +50,9 @@ def apply_job_conf(spark: SparkSession) -> None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting is always used when present. Only when it is unset,
-    as in local tests, a fresh private folder is created and registered.
+    The cluster's setting is always used when present. Only a local session
+    without one gets a fresh private folder; executors on other machines could
+    not read it, so a cluster without the setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -61,6 +62,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="goldleaf-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

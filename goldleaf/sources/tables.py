@@ -15,14 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row bound under which a rule or dictionary table is broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-# Rule tables do not change while a job process runs, so their scans and
-# size checks are kept per (session, path) instead of being redone by every
-# job of the process.
-_RULE_FRAMES: dict[tuple[int, str], DataFrame] = {}
-_BOUNDED: dict[str, bool] = {}
+# Row bound under which a rule or dictionary table is broadcast. Their rows are short, below 500 bytes.
+BROADCAST_MAX_ROWS = 500_000
 
 FEED_TABLES = ("feed_files", "product_feed", "stock_event_feed")
 RULE_TABLES = (
@@ -42,22 +36,25 @@ RULE_TABLES = (
 RECORD_KEYS = {"product_feed": ("file_id", "line_no"), "stock_event_feed": ("file_id", "line_no")}
 
 
+# A feed of at least so many splits is left as it is on any cluster.
+SPREAD_SPLITS = 32
+
+
 def spread(scan: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """A feed scan spread over every core when it splits into fewer partitions.
+    """A feed of a few splits, spread over more tasks.
 
     Parquet splits a file only at row-group bounds, so a feed written as a few
     large row groups reads as a few tasks, and every record-level stage after
     it (the attribute unpivot multiplies rows by the number of attributes)
-    would run on those tasks alone. Such a scan is hash-partitioned on the
-    record key, which spreads one large file as evenly as many small ones and
-    gives the same partitions when a task is retried. A scan that already has
-    a partition per core (any large landing folder) is left as it is: no
-    shuffle is added. Filters and column pruning still reach the scan.
+    would run on those tasks alone. Such a feed is small, and hash-partitioning
+    it on the record key costs little; it gives the same partitions when a task
+    is retried. A large landing folder gets no shuffle. Filters and column
+    pruning reach the scan either way.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    tasks = min(SPREAD_SPLITS, scan.sparkSession.sparkContext.defaultParallelism)
+    if scan.rdd.getNumPartitions() >= tasks:
         return scan
-    return scan.repartition(cores, *keys)
+    return scan.repartition(tasks, *keys)
 
 
 class Tables:
@@ -87,12 +84,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         if name not in self._frames:
             path = self.path(name)
-            if name in RULE_TABLES:
-                key = (id(self.spark), path)
-                if key not in _RULE_FRAMES:
-                    _RULE_FRAMES[key] = self.spark.read.parquet(path)
-                self._frames[name] = _RULE_FRAMES[key]
-            elif name in RECORD_KEYS:
+            if name in RECORD_KEYS:
                 self._frames[name] = spread(self.spark.read.parquet(path), RECORD_KEYS[name])
             else:
                 self._frames[name] = self.spark.read.parquet(path)
@@ -110,13 +102,7 @@ class Tables:
         """
         for name in names:
             if name not in self._bounded:
-                path = self.path(name)
-                if name in RULE_TABLES and path in _BOUNDED:
-                    self._bounded[name] = _BOUNDED[path]
-                else:
-                    self._bounded[name] = self.read(name).count() <= BROADCAST_MAX_ROWS
-                    if name in RULE_TABLES:
-                        _BOUNDED[path] = self._bounded[name]
+                self._bounded[name] = self.read(name).count() <= BROADCAST_MAX_ROWS
         return all(self._bounded[n] for n in names)
 
     def small(self, name: str) -> DataFrame:
@@ -128,6 +114,10 @@ class Tables:
         """Broadcast-hint a lookup derived from rule tables no larger than its sources."""
         return F.broadcast(derived) if self.is_small(*sources) else derived
 
+    def bounded(self, derived: DataFrame) -> DataFrame:
+        """Broadcast-hint a lookup after counting its own rows, for one that can outgrow its sources."""
+        return F.broadcast(derived) if derived.count() <= BROADCAST_MAX_ROWS else derived
+
     def listing(self, derived: DataFrame) -> DataFrame:
         """Broadcast-hint rows derived from the file listing for a join with feed records.
 
@@ -143,7 +133,3 @@ class Tables:
         """One row per file listing (listing duplicates are identical copies)."""
         return self.read("feed_files").dropDuplicates(["file_id"])
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast-hint a derived rule table after checking its size."""
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions.text import WHITESPACE, clean, standardize, utrim
 from goldleaf.functions.values import date_grade, number_grade
-from goldleaf.operators.matching import _token_pattern
+from goldleaf.operators.matching import token_route
 from goldleaf.operators.merge import dimension_upsert
 from goldleaf.operators.sequence import carry_forward, dense_number
 from goldleaf.plans.attributes import attribute_merge
 from goldleaf.sources.feeds import read_delimited
+from goldleaf.sources.tables import Tables
 
 
 def test_trim_strips_unicode_white_space_and_is_idempotent(spark):
@@ -109,19 +110,20 @@ def test_token_scan_matches_brute_force(spark):
     tokens = {"bk": (1, "BK"), "gold": (2, "GOLD"), "g": (3, "G"), "rd": (4, "RD"), "red": (5, "RD"), "pk": (6, "PK"), "bkg": (7, "BKG")}
     alphabet = ["BK", "gold", "G", "Rd", "RED", "pk", "zz", "x", "BKG", "o"]
     texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 6))) for _ in range(300)] + ["BKgoldRD", "zz"]
-    pattern = _token_pattern(list(tokens))
-    mapping = spark.createDataFrame([(k, v[1]) for k, v in tokens.items()], "tok string, cd string")
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(texts)], "id int, s string")
-    scanned = df.select(
-        "id", F.posexplode_outer(F.regexp_extract_all("s", F.lit(pattern), 0)).alias("pos", "m"),
-        F.regexp_replace("s", F.lit(pattern), "").alias("left"),
+    items = spark.createDataFrame(
+        [(i, "COLOR", cd, cd, True) for i, cd in {v for k, v in tokens.items() if k != "red"}],
+        "g_list_item_id long, g_list_group_cd string, g_item_cd string, g_item_label string, is_active boolean",
     )
-    j = scanned.join(F.broadcast(mapping), F.lower("m") == F.col("tok"), "left")
-    got = {}
-    for r in j.collect():
-        seq, left = got.setdefault(r.id, ([], r.left))
-        if r.pos is not None:
-            seq.append((r.pos, r.cd))
+    crosswalk = spark.createDataFrame(
+        [("C1", "COLOR", "red", 4, True)], "group_company_cd string, g_list_group_cd string, source_attr_nm string, g_list_item_id long, is_active boolean"
+    )
+    records = spark.createDataFrame([(i, 1, "C1", s) for i, s in enumerate(texts)], "file_id int, line_no int, company_cd string, dial_color string")
+    got = {i: ([], "") for i in range(len(texts))}
+    for r in token_route(records, Tables(spark, "unused").with_frames(list_items=items, attr_crosswalk=crosswalk)).collect():
+        seq, _ = got[r.file_id]
+        got[r.file_id] = (seq, r.unmatched or "")
+        if r.token_seq:
+            seq.append((r.token_seq, r.g_item_cd))
     for i, s in enumerate(texts):
         want_seq, want_left = _tokenize(s, tokens)
         seq, left = got[i]
@@ -251,7 +253,6 @@ def test_read_delimited_single_line_files_split_over_many_tasks(spark, tmp_path)
 
 def test_substring_match_join_path_equals_inline_path(spark):
     from goldleaf.operators.matching import substring_match
-    from goldleaf.sources.tables import Tables
 
     # made up for the test: material cells and a MATERIAL dictionary with repeated, empty and null labels
     items = spark.createDataFrame(
@@ -285,17 +286,12 @@ def test_substring_match_join_path_equals_inline_path(spark):
             return items
 
     t = OneTable(spark, "unused")
-    inline = substring_match(feed, t)
-    joined = substring_match(feed, t, inline_max=0)
-    assert sorted(inline.collect()) == sorted(joined.collect())
-    assert sorted((r.line_no, r.g_list_item_id) for r in inline.filter("file_id = 1").collect()) == [
+    assert sorted((r.line_no, r.g_list_item_id) for r in substring_match(feed, t).filter("file_id = 1").collect()) == [
         (1, 1), (1, 2), (2, 2), (2, 3), (2, 4), (2, 8)
     ]
 
 
-def test_token_scan_by_join_equals_the_regular_expression_scan(spark):
-    from goldleaf.operators.matching import token_route
-    from goldleaf.sources.tables import Tables
+def test_token_scan_takes_the_longest_token_in_any_case(spark):
 
     # made up for the test: a colour vocabulary with overlapping codes and per-company aliases
     items = spark.createDataFrame(
@@ -306,6 +302,8 @@ def test_token_scan_by_join_equals_the_regular_expression_scan(spark):
             (4, "COLOR", "RED", "赤", True),
             (5, "COLOR", "OLD", "旧", False),
             (6, "SIZE", "L", "L", True),
+            (7, "COLOR", "SKY", "空", True),
+            (8, "COLOR", "İNCİ", "真珠", True),
         ],
         "g_list_item_id long, g_list_group_cd string, g_item_cd string, g_item_label string, is_active boolean",
     )
@@ -332,16 +330,61 @@ def test_token_scan_by_join_equals_the_regular_expression_scan(spark):
             (1, 8, "C2", "ROUGEblack"),
             (1, 8, "C2", "ROUGEblack"),
             (1, 9, "C1", "赤色BLUEBLACKBLUE"),
+            (1, 10, "C3", "ſkyİNCİx"),
         ],
         "file_id long, line_no int, company_cd string, dial_color string",
     )
     t = Tables(spark, "unused").with_frames(list_items=items, attr_crosswalk=crosswalk)
-    by_regex = token_route(records, t)
-    by_join = token_route(records, t, max_tokens=0)
-    assert sorted(by_regex.collect()) == sorted(by_join.collect())
-    got = {(r.line_no, r.token_seq): (r.g_item_cd, r.unmatched) for r in by_join.collect()}
+    rows = token_route(records, t).collect()
+    got = {(r.line_no, r.token_seq): (r.g_item_cd, r.unmatched) for r in rows}
+    assert len([r for r in rows if r.line_no == 8]) == 2
+    assert (got[(10, 1)], got[(10, 2)]) == (("SKY", "x"), ("İNCİ", "x"))
     assert got[(1, 1)] == ("BLUEBLACK", "/")
     assert got[(1, 2)] == ("RED", "/")
     assert got[(2, 1)] == ("BLACK", "xx")
     assert got[(4, 3)] == ("BLUE", None)
     assert got[(5, 0)] == (None, "nothing here")
+
+
+def test_long_category_chains_and_cycles_are_walked_to_the_end(spark):
+    from goldleaf.operators.audit import category_paths
+
+    rows = [(i, i - 1 if i > 1 else None) for i in range(1, 81)] + [(100, 101), (101, 100), (200, 999)]
+    got = {r.g_category_id: (r.depth, r.broken) for r in category_paths(spark.createDataFrame(rows, "g_category_id long, g_category_id_parent long")).collect()}
+    assert got[80] == (80, False) and got[1] == (1, False)
+    assert got[100] == (2, False) and got[200] == (1, True)
+
+
+def test_prices_are_judged_after_rounding(spark):
+    from goldleaf.functions.values import master_price, parse_number, price_overflows
+
+    cells = spark.createDataFrame([("9999999999.995",), ("9999999999.994",), ("-10000000000",), ("12.345",), ("x",)], "raw string")
+    number = parse_number("raw")
+    got = {r.raw: (None if r.price is None else str(r.price), r.over) for r in cells.select("raw", master_price(number).alias("price"), price_overflows(number).alias("over")).collect()}
+    assert got == {
+        "9999999999.995": (None, True),
+        "9999999999.994": ("9999999999.99", False),
+        "-10000000000": ("-10000000000.00", False),
+        "12.345": ("12.35", False),
+        "x": (None, False),
+    }
+
+
+def test_repeated_company_and_currency_codes_add_no_records(spark):
+    from goldleaf.operators.lookups import resolve_currency
+
+    companies = spark.createDataFrame([(2, "C1", "usd", True), (1, "C1", "jpy", True)], "group_company_id long, group_company_cd string, default_currency_cd string, is_active boolean")
+    items = spark.createDataFrame([(i, "CURRENCY", "JPY", "yen", True) for i in (1, 2)], "g_list_item_id long, g_list_group_cd string, g_item_cd string, g_item_label string, is_active boolean")
+    t = Tables(spark, "unused").with_frames(companies=companies, list_items=items)
+    records = spark.createDataFrame([(1, "C1"), (2, "C9")], "file_id long, company_cd string")
+    assert sorted((r.file_id, r.currency_cd) for r in resolve_currency(records, t).collect()) == [(1, "JPY"), (2, None)]
+
+
+def test_listed_files_are_read_whatever_their_path(spark, tmp_path):
+
+    paths = [tmp_path / name for name in ("with space.csv", "100%.csv", "a+b.csv", "商品.csv")]
+    for path in paths:
+        path.write_text("a,b\n1,2\n3,4\n", encoding="utf-8")
+    listing = spark.createDataFrame([(i, str(p), "UTF-8", ",", 1) for i, p in enumerate(paths)], "file_id long, file_path string, charset string, delimiter string, header_row_index int")
+    rows = read_delimited(spark, listing, ["a", "b"]).collect()
+    assert sorted((r.file_id, r.line_no, r.a) for r in rows) == [(i, n, v) for i in range(4) for n, v in ((1, "1"), (2, "3"))]
