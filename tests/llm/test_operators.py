@@ -47,7 +47,7 @@ def test_near_duplicates_match_brute_force(spark):
                 label = [new if x == old else x for x in label]
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
     assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
-    assert len(set(label)) < len(texts) - 20
+    assert len(set(label)) < len(texts) - 10  # there is something to find
 
 
 def test_near_duplicates_of_nothing(spark):

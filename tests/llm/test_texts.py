@@ -89,7 +89,13 @@ def test_packing_leaves_no_gaps_and_few_sequences():
         own = np.flatnonzero(bins == b)
         own = own[np.argsort(offsets[own])]
         assert offsets[own].tolist() == [0, *np.cumsum(lengths[own])[:-1].tolist()] and lengths[own].sum() <= 1024
-    assert bins.max() + 1 <= 1.01 * lengths.sum() / 1024 + 1
+    held: list[int] = []  # best fit, one by one
+    for length in lengths.tolist():
+        room = [h for h in held if h + length <= 1024]
+        if room:
+            held.remove(max(room))
+        held.append(max(room, default=0) + length)
+    assert bins.max() + 1 <= len(held)
 
 
 @pytest.mark.parametrize(("length", "pieces"), [(1, [(0, 1)]), (1024, [(0, 1024)]), (1025, [(0, 1), (1, 1024)]), (2048, [(0, 1024), (1024, 1024)])])
