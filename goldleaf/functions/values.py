@@ -17,8 +17,9 @@ SOURCE_RAW_NOT_FOUND = "SOURCE_RAW_NOT_FOUND"
 INVALID_TYPE_CAST = "INVALID_TYPE_CAST"
 
 NUMBER_TYPE = "decimal(18,4)"
-MASTER_NUMBER_TYPE = "decimal(17,2)"
+MASTER_NUMBER_TYPE = "decimal(12,2)"
 MASTER_NUMBER_LIMIT = 10**10
+ROUNDED_TYPE = "decimal(17,2)"
 
 # A plain decimal number with an optional sign and exponent.
 _NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -62,13 +63,13 @@ def number_grade(c: Column | str) -> tuple[Column, Column, Column]:
 
 
 def master_price(value_num: Column) -> Column:
-    """A parsed number as a master price: rounded half up to 2 places, null when that is 10^10 or more."""
-    rounded = value_num.cast(MASTER_NUMBER_TYPE)
-    return F.when(rounded < F.lit(MASTER_NUMBER_LIMIT), rounded)
+    """A parsed number as a master price: rounded half up to 2 places, null when that needs more than 10 digits before the point."""
+    return value_num.try_cast(MASTER_NUMBER_TYPE)
 
 
 def price_overflows(value_num: Column) -> Column:
-    return F.coalesce(value_num.cast(MASTER_NUMBER_TYPE) >= F.lit(MASTER_NUMBER_LIMIT), F.lit(False))
+    """Whether the rounded number is 10^10 or more."""
+    return F.coalesce(value_num.cast(ROUNDED_TYPE) >= F.lit(MASTER_NUMBER_LIMIT), F.lit(False))
 
 
 # Date layouts tried in order against the whole trimmed cell.

@@ -110,7 +110,7 @@ def eav_typed_slots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def provenance_append(spark: SparkSession, root: str) -> DataFrame:
-    """Each typed attribute row with its lineage: an ingest entry and an upsert entry."""
+    """Each typed attribute row with its lineage: an ingest entry and, if it has a product, an upsert entry."""
     rows = eav_typed_rows(open_tables(spark, root))
     ingest_entry = F.struct(
         F.lit("INGEST").alias("stage"),
@@ -127,12 +127,10 @@ def provenance_append(spark: SparkSession, root: str) -> DataFrame:
             F.col("attr_seq").cast("string"),
         ).alias("ref"),
     )
-    history = F.lit(None).cast("array<struct<stage:string,ref:string>>")
-    appended = reduce(
-        lambda h, e: F.array_append(F.coalesce(h, F.array().cast("array<struct<stage:string,ref:string>>")), e),
-        [ingest_entry, upsert_entry],
-        history,
-    )
+    # A record without a product code never reaches the merge.
+    entries = F.array_compact(F.array(ingest_entry, F.when(F.col("source_product_cd").isNotNull(), upsert_entry)))
+    history = F.coalesce(F.lit(None).cast("array<struct<stage:string,ref:string>>"), F.array())
+    appended = F.concat(history, entries)
     return rows.select("file_id", "line_no", "attr_cd", appended.alias("history"))
 
 
@@ -198,10 +196,6 @@ class AttributeMasters:
         self.t = t
         self.run = ProductRun(t, persist=True)
 
-    def release(self) -> None:
-        """Drop the kept resolved records; call once every output of these merges is written."""
-        self.run.release()
-
     def values(self) -> DataFrame:
         return eav_typed_rows(self.t).select("file_id", "line_no", "attr_cd", "attr_seq", *SLOTS)
 

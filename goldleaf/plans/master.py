@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from goldleaf.operators.lookups import (
     resolve_list,
 )
 from goldleaf.operators.sequence import carry_forward, dense_number
+from goldleaf.session import materialize
 from goldleaf.sources.tables import Tables
 
 FIXED_COL_UPDATE_FAILED = "FIXED_COL_UPDATE_FAILED"
@@ -37,6 +37,11 @@ G_PRODUCT_CD_BASE = 10**12
 IDENTITY = ["company_cd", "source_product_cd"]
 MODEL = ["company_cd", "source_product_management_cd"]
 MASTER_COLUMNS = ["g_brand_id", "g_category_id", "display_price_incl_tax"]
+# What the masters need of a resolved record.
+RESOLVED_COLUMNS = [
+    "file_id", "line_no", *IDENTITY, "source_product_management_cd", "modified_at", "file_path", "g_brand_id",
+    "leaf_category_id", "price", "price_overflow", "value_num", "nu_item_cd", "catalog_desc",
+]
 # Master column and the resolved record column it takes its value from.
 MASTER_SOURCES = {"g_brand_id": "g_brand_id", "g_category_id": "leaf_category_id", "display_price_incl_tax": "price"}
 
@@ -99,9 +104,8 @@ class ProductRun:
     """One full run over a landing folder's tables: the product-side results."""
 
     def __init__(self, t: Tables, persist: bool = False):
-        """``persist`` keeps the resolved records (memory, spilling to disk) for jobs
-        that derive several outputs from them, instead of resolving them again
-        for each output; the persisted copy is rebuilt from lineage if lost."""
+        """``persist`` stores the resolved records once for jobs that derive several
+        outputs from them: their keys and values, without the feed's text cells."""
         self.t = t
         self.persist = persist
 
@@ -111,12 +115,7 @@ class ProductRun:
     def records(self) -> DataFrame:
         """Keyed records of accepted PRODUCT files with their resolved values."""
         rec = resolve_record_values(keyed(product_records(self.t, True)), self.t)
-        return rec.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else rec
-
-    def release(self) -> None:
-        """Drop the kept copy of the resolved records once every output that reads them is computed."""
-        if self.persist and "records" in self.__dict__:
-            self.records.unpersist()
+        return materialize(rec.select(*RESOLVED_COLUMNS)) if self.persist else rec
 
     @cached_property
     def keyed_records(self) -> DataFrame:

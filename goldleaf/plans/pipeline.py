@@ -148,6 +148,5 @@ def run_pipeline(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     keys = files_ops.batch_register(t.files)
     batches = keys.join(audit, "file_id", "left").join(cl, "file_id", "left").join(up, "file_id", "left")
     written["batch_run"] = _append_new(spark, batches, p["batch_run"], ["batch_key"])
-    masters.release()
     return written
 

@@ -364,7 +364,7 @@ def test_prices_are_judged_after_rounding(spark):
     assert got == {
         "9999999999.995": (None, True),
         "9999999999.994": ("9999999999.99", False),
-        "-10000000000": ("-10000000000.00", False),
+        "-10000000000": (None, False),
         "12.345": ("12.35", False),
         "x": (None, False),
     }
