@@ -37,7 +37,7 @@ PERCENT = 80
 
 # Shingles in at least this many documents go last in the order. If there are more than MOST_FREQUENT,
 # only the most frequent of them do. The order decides how much is compared, never what is found.
-FREQUENT = 32
+FREQUENT = 4
 MOST_FREQUENT = 1 << 20
 
 # Lists of up to this many groups with a common shingle are searched for a pair that can be similar.
@@ -232,9 +232,9 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame, percent: int = PERCENT
                 own = [values[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(own, pa.binary())], names=["id", "shingles"])
 
-    # The filter spares all other documents' texts a shuffle.
+    # Nearly all other documents are left out before their shingles are made; the joins below leave out the rest.
     near = possible_hits(documents, "id", bloom_filter(wanted, "id", blocks), blocks)
-    found = materialize(near.select("id", "text").mapInArrow(sets, "id long, shingles binary").join(wanted, "id", "left_semi"))
+    found = materialize(near.select("id", "text").mapInArrow(sets, "id long, shingles binary"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
