@@ -35,10 +35,10 @@ from goldleaf.session import materialize
 
 PERCENT = 80
 
-# Shingles in at least this many documents go last in the order. If there are more than MOST_FREQUENT,
-# only the most frequent of them do. The order decides how much is compared, never what is found.
+# Shingles in at least this many documents go last in the order, but no more than MOST_FREQUENT of them:
+# the most frequent in each range of hashes. The order decides how much is compared, never what is found.
 FREQUENT = 4
-MOST_FREQUENT = 1 << 20
+MOST_FREQUENT = 1 << 19
 
 # Lists of up to this many groups with a common shingle are searched for a pair that can be similar.
 SHORT_LIST = 64
@@ -87,17 +87,16 @@ def frequent_shingles(documents: DataFrame, least: int = FREQUENT, most: int = M
         values = values[first]
         more = np.frombuffer(b"".join(block["counts"]), np.uint32).astype(np.int64) - 1
         np.add.at(count, np.searchsorted(values, np.frombuffer(b"".join(block["repeated"]), np.uint32)), more)
-        often = count >= least
-        return pd.DataFrame({"shingle": values[often].astype(np.int64), "documents": count[often]})
+        often = np.argsort(-count, kind="stable")[: max(1, most // buckets)]
+        often = np.sort(often[count[often] >= least])
+        return pd.DataFrame({"shingles": [values[often].tobytes()], "documents": [count[often].astype(np.uint32).tobytes()]})
 
     listed_schema = "bucket long, shingles binary, counts binary, repeated binary"
-    found = documents.select("text").mapInArrow(listed, listed_schema).groupBy("bucket").applyInPandas(counted, "shingle long, documents long")
-    found = materialize(found)
-    while found.count() > most:
-        least *= 2
-        found = found.where(F.col("documents") >= least)
-    table = found.toPandas().sort_values("shingle")
-    return table["shingle"].to_numpy(np.uint32), table["documents"].to_numpy(np.int64)
+    found = documents.select("text").mapInArrow(listed, listed_schema).groupBy("bucket").applyInPandas(counted, "shingles binary, documents binary")
+    parts = found.collect()  # 8 bytes for each of ``most`` shingles
+    shingles, often = (np.frombuffer(b"".join(r[c] for r in parts), np.uint32) for c in ("shingles", "documents"))
+    order = np.argsort(shingles)
+    return shingles[order], often[order]
 
 
 class Order:
