@@ -442,10 +442,11 @@ def cleanse_records(t: Tables, accepted_only: bool = True) -> DataFrame:
         elif attr == "MATERIAL":
             extra = {"parts": material_parts}
         structs.append(attr_struct(attr, sid, slb, present, **extra))
-    structs.append(attr_struct("CATEGORY_LEAF", null_s, null_s, F.lit(True), ref_id=leaf))
+    filled = clean(F.concat_ws("", *cells)).isNotNull()  # blank records are rejected at ingest
+    structs.append(attr_struct("CATEGORY_LEAF", null_s, null_s, filled, ref_id=leaf))
     structs.append(
         attr_struct(
-            "CURRENCY", null_s, null_s, F.lit(True),
+            "CURRENCY", null_s, null_s, filled,
             pre=F.struct(F.col("currency_cd").alias("cd"), F.col("currency_grade").alias("grade")),
         )
     )

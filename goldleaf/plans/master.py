@@ -66,6 +66,23 @@ def master_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def number_identities(keys: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Identity map rows for the keys not in ``existing``, numbered on from its highest id."""
+    start = 0
+    if existing is not None:
+        keys = keys.join(existing.select(*IDENTITY), IDENTITY, "left_anti")
+        start = existing.agg(F.coalesce(F.max("g_product_id"), F.lit(0))).first()[0]
+    numbered = dense_number(keys, IDENTITY, "g_product_id", start_after=start)
+    return numbered.select(
+        *IDENTITY,
+        "g_product_id",
+        (F.col("g_product_id") + F.lit(G_PRODUCT_CD_BASE)).cast("string").alias("g_product_cd"),
+        F.lit("AUTO").alias("ident_kind"),
+        F.lit(1).cast("decimal(5,2)").alias("confidence"),
+        F.lit(True).alias("is_primary"),
+    )
+
+
 def order_key() -> F.Column:
     """Apply order of a record as one sortable value."""
     return F.struct(F.col("modified_at"), F.col("file_path"), F.col("line_no"))
@@ -156,7 +173,11 @@ class ProductRun:
         rec = self.keyed_records
         return rec.groupBy(*IDENTITY).agg(
             F.min_by(
-                F.struct(F.col("ord").alias("ord"), (F.col("leaf_category_id").isNull() | F.col("price_overflow")).alias("rejected")),
+                F.struct(
+                    F.col("ord").alias("ord"),
+                    (F.col("leaf_category_id").isNull() | F.col("price_overflow")).alias("rejected"),
+                    F.coalesce(F.col("nu_item_cd"), F.lit("NEW_USED_UNKNOWN")).alias("new_used_kbn_cd"),
+                ),
                 F.col("ord"),
             ).alias("first"),
             *[
@@ -190,20 +211,7 @@ class ProductRun:
 
     def identities(self, existing: DataFrame | None = None) -> DataFrame:
         """Dense ids for accepted identities, in (company, code) order, after existing ids."""
-        keys = self.firsts.filter(~F.col("rejected")).select(*IDENTITY)
-        start = 0
-        if existing is not None:
-            keys = keys.join(existing.select(*IDENTITY), IDENTITY, "left_anti")
-            start = existing.agg(F.coalesce(F.max("g_product_id"), F.lit(0))).first()[0]
-        numbered = dense_number(keys, IDENTITY, "g_product_id", start_after=start)
-        return numbered.select(
-            *IDENTITY,
-            "g_product_id",
-            (F.col("g_product_id") + F.lit(G_PRODUCT_CD_BASE)).cast("string").alias("g_product_cd"),
-            F.lit("AUTO").alias("ident_kind"),
-            F.lit(1).cast("decimal(5,2)").alias("confidence"),
-            F.lit(True).alias("is_primary"),
-        )
+        return number_identities(self.firsts.filter(~F.col("rejected")).select(*IDENTITY), existing)
 
     def update_diff(self) -> DataFrame:
         """Each later record of a known product against the state the previous one left."""

@@ -11,16 +11,20 @@
 - ``cleansed_attr``: graded attribute rows.
 - ``product_ident``: the identity map; ids are dense and start after the
   highest id already written.
-- ``product_master``, ``product_eav``, ``model_master``: current master state.
-
-Append-only tables (errors, staged rows, identities, batches) take only keys
-they do not hold yet, so running again over the same folder adds nothing;
-state tables are rewritten from the same inputs and come out the same.
+- ``masters/version=T``: the product, attribute and model masters after the
+  run that began to write them at time T, and the summaries they merge from. ``current_master`` reads the
+  newest version that was written to the end.
+
+Append-only tables take only keys they do not hold yet. The masters of a run
+are those of the version before it merged with the run's files, so landing
+folders may be processed one after another and running again over the same
+folder changes nothing. A failed run leaves the version before it in place.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +32,10 @@ from pyspark.sql import functions as F
 
 from goldleaf.operators import files as files_ops
 from goldleaf.operators import ingest
-from goldleaf.plans.attributes import SLOTS, AttributeMasters, cleanse_records, merge_counts
-from goldleaf.plans.jobs import open_tables, product_master_rows
-from goldleaf.plans.master import IDENTITY
+from goldleaf.plans import summaries
+from goldleaf.plans.attributes import AttributeMasters, cleanse_records, merge_counts
+from goldleaf.plans.jobs import open_tables
+from goldleaf.plans.master import IDENTITY, ProductRun, number_identities
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -55,25 +60,41 @@ def _append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], p
     return n
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _versions(spark: SparkSession, out: str) -> list[int]:
+    """The versions of the masters that were written to the end, in order."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(out, "masters", "version=*", "_COMPLETE"))
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(int(f.getPath().getParent().getName().removeprefix("version=")) for f in found)
 
 
-def eav_state(actions_input: DataFrame, batches: DataFrame, entity: list[str]) -> DataFrame:
-    """Current attribute state per (entity, attribute, seq): latest values and whether still active.
+def _complete(spark: SparkSession, folder: str) -> None:
+    mark = spark._jvm.org.apache.hadoop.fs.Path(folder, "_COMPLETE")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark).close()
 
-    A key is active when the entity's last batch carried it.
-    """
-    incoming = batches.join(actions_input, ["file_id", "line_no"])
-    key = [*entity, "attr_cd", "attr_seq"]
-    last = incoming.groupBy(*key).agg(
-        F.max_by(F.struct(*SLOTS, "batch_idx", "file_id"), F.col("batch_idx")).alias("s")
-    )
-    latest_batch = batches.groupBy(*entity).agg(F.max("batch_idx").alias("_last"))
-    return last.join(latest_batch, entity).select(
-        *key, *[F.col(f"s.{c}").alias(c) for c in SLOTS], F.col("s.file_id").alias("last_file_id"),
-        (F.col("s.batch_idx") == F.col("_last")).alias("is_active"),
-    )
+
+def current_master(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """``product_master``, ``product_eav`` or ``model_master`` as the last finished run left it."""
+    return spark.read.parquet(os.path.join(out, "masters", f"version={_versions(spark, out)[-1]}", name))
+
+
+def write_masters(spark: SparkSession, out: str, run: ProductRun, values: DataFrame, ident_path: str) -> int:
+    """Merge a run into the current masters and write the next version; returns new identities."""
+    versions = _versions(spark, out)
+    merged = summaries.summarize(run, values)
+    if versions:
+        merged = summaries.merge({name: current_master(spark, out, name) for name in merged}, merged)
+    # A folder number of its own for each attempt: an unfinished version is never read or written again.
+    folder = os.path.join(out, "masters", f"version={time.time_ns()}")
+    for name, table in merged.items():
+        table.write.parquet(os.path.join(folder, name))
+    merged = {name: spark.read.parquet(os.path.join(folder, name)) for name in merged}
+    idents = number_identities(summaries.accepted_identities(merged), _existing(spark, ident_path))
+    added = _append_new(spark, idents, ident_path, IDENTITY)
+    ids = spark.read.parquet(ident_path).select(*IDENTITY, "g_product_id", "g_product_cd")
+    for name, table in summaries.masters(merged, ids).items():
+        table.write.parquet(os.path.join(folder, name))
+    _complete(spark, folder)
+    return added
 
 
 def run_pipeline(spark: SparkSession, root: str, out: str) -> dict[str, int]:
@@ -81,7 +102,6 @@ def run_pipeline(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     t = open_tables(spark, root)
     p = {name: os.path.join(out, name) for name in (
         "batch_run", "record_error", "staged_attr", "staged_event", "cleansed_attr", "product_ident",
-        "product_master", "product_eav", "model_master",
     )}
     written: dict[str, int] = {}
 
@@ -94,24 +114,13 @@ def run_pipeline(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     )
 
     # cleanse
-    cleansed = cleanse_records(t)
-    _overwrite(cleansed, p["cleansed_attr"])
-    cleansed = spark.read.parquet(p["cleansed_attr"])
-    written["cleansed_attr"] = cleansed.count()
+    written["cleansed_attr"] = _append_new(spark, cleanse_records(t), p["cleansed_attr"], ["file_id", "line_no", "attr_cd", "attr_seq"])
+    cleansed = spark.read.parquet(p["cleansed_attr"]).join(t.files.select("file_id"), "file_id", "left_semi")
 
     # merge
     masters = AttributeMasters(t)
     run = masters.run
-    existing_ids = _existing(spark, p["product_ident"])
-    idents = run.identities(existing_ids)
-    written["product_ident"] = _append_new(spark, idents, p["product_ident"], IDENTITY)
-    ids = spark.read.parquet(p["product_ident"]).select(*IDENTITY, "g_product_id", "g_product_cd")
-    master = product_master_rows(run, ids)
-    _overwrite(master, p["product_master"])
-    eav = eav_state(masters.values(), masters.product_batches(), IDENTITY).join(ids, IDENTITY)
-    _overwrite(eav, p["product_eav"])
-    models = run.model_master()
-    _overwrite(models, p["model_master"])
+    written["product_ident"] = write_masters(spark, out, run, masters.values(), p["product_ident"])
 
     # errors of every stage, keyed by error_id
     cleanse_errors = cleansed.filter(F.col("quality_status") != "OK").select(
