@@ -18,6 +18,7 @@ from goldleaf.operators.sequence import carry_forward, dense_number
 from goldleaf.plans.attributes import attribute_merge
 from goldleaf.sources.feeds import read_delimited
 from goldleaf.sources.tables import Tables
+from tests.conftest import data_dir
 
 
 def test_trim_strips_unicode_white_space_and_is_idempotent(spark):
@@ -388,3 +389,15 @@ def test_listed_files_are_read_whatever_their_path(spark, tmp_path):
     listing = spark.createDataFrame([(i, str(p), "UTF-8", ",", 1) for i, p in enumerate(paths)], "file_id long, file_path string, charset string, delimiter string, header_row_index int")
     rows = read_delimited(spark, listing, ["a", "b"]).collect()
     assert sorted((r.file_id, r.line_no, r.a) for r in rows) == [(i, n, v) for i in range(4) for n, v in ((1, "1"), (2, "3"))]
+
+
+def test_a_replayed_micro_batch_leaves_its_files_as_they_are(spark, tmp_path):
+    from goldleaf.streaming.ingest import EventIngest
+
+    root = data_dir("sf0.001")
+    feed = spark.read.parquet(f"{root}/stock_event_feed.parquet")
+    ingest = EventIngest(spark, root, str(tmp_path))
+    ingest.process(feed, 0)
+    files = {p.name for p in tmp_path.rglob("*.parquet")}
+    ingest.process(feed, 0)
+    assert files and {p.name for p in tmp_path.rglob("*.parquet")} == files
