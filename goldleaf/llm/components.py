@@ -14,7 +14,8 @@ def components(links: DataFrame) -> DataFrame:
     Every id starts as its own label. In each round the labels at both ends of
     a link take the smaller one, and every id takes its label's label, so a
     chain shortens by half or more in a round. Rounds end when both ends of
-    every link agree. Links that already agree are left out of later rounds.
+    every link agree. All links are looked at in every round, since ends that
+    agree can part again when one of them finds a smaller label.
     """
     links = materialize(links.select("a", "b").where("a <> b").distinct())
     labels = materialize(links.select(F.col("a").alias("id")).union(links.select("b")).distinct().withColumn("label", F.col("id")))
@@ -30,4 +31,3 @@ def components(links: DataFrame) -> DataFrame:
         hooked = materialize(labels.join(offers, "id", "left").select("id", F.least("label", "offer").alias("label")))
         above = hooked.toDF("label", "next")
         labels = materialize(hooked.join(above, "label").select("id", F.col("next").alias("label")))
-        links = open_links.select("a", "b")

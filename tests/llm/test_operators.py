@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from goldleaf.llm import encoding, exact_search, language, licences, mixing, near_duplicates, nearest, packing, quality, token_counts, urls
+from goldleaf.llm import components, encoding, exact_search, language, licences, mixing, near_duplicates, nearest, packing, quality, token_counts, urls
 from tests.conftest import data_dir
 from tests.llm.test_texts import plain_words
 
@@ -54,6 +54,18 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_components_of_chains_and_trees(spark):
+    pick = random.Random(5)
+    links, smallest = [(5, 10), (5, 11), (10, 12), (3, 12), (11, 13), (2, 13)], dict.fromkeys([2, 3, 5, 10, 11, 12, 13], 2)
+    for n, size in enumerate([7] * 20 + [50, 400] + [200] * 5, 1):
+        ids = pick.sample(range(1000 * n, 1000 * n + 1000), size)
+        smallest |= dict.fromkeys(ids, min(ids))
+        chain = size != 200
+        links += [(ids[i], ids[i - 1 if chain else pick.randrange(i)]) for i in range(1, size)]
+    found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(found) == len(smallest) and {r.id: r.component for r in found} == smallest
+
+
 def test_mix_meets_targets_and_caps(spark):
     rows = []
     pick = random.Random(1)
