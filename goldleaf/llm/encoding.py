@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import json
+import os
 from collections.abc import Callable
 from functools import cache
 
@@ -14,10 +16,16 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 
 @cache
 def encoder(ranks: str) -> Callable[[str], np.ndarray]:
-    """The function from a text to its ids; one for each Python worker and vocabulary file."""
+    """The function from a text to its ids; one for each Python worker and vocabulary file.
+
+    Added tokens, such as ``<|endoftext|>``, are listed in the tokenizer file of
+    the same name that ends in .json. Where a text has one, it is a single id.
+    """
     import tiktoken
 
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKENS, mergeable_ranks=table, special_tokens={}).encode_ordinary
-    return lambda text: np.array(encode(text), dtype=np.uint32)
+    with open(os.path.splitext(ranks)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    encode = tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKENS, mergeable_ranks={t: i for t, i in table.items() if i not in added.values()}, special_tokens=added).encode
+    return lambda text: np.array(encode(text, allowed_special="all"), dtype=np.uint32)

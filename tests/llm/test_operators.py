@@ -143,7 +143,7 @@ def test_ids_are_those_of_the_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     encode = encoding.encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    for text in ["it's 'tis", "a  b\u3000 c", "日本語 テスト", "x\x1c y", "\n\n a", "é à ç " * 20]:
+    for text in ["it's 'tis", "a  b\u3000 c", "日本語 テスト", "x\x1c y", "\n\n a", "é à ç " * 20, "<|endoftext|>", "a <|endoftext|>  b<|endoftext|><|endoftext|>\n", "<|endoftext |>"]:
         assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
