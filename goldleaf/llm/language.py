@@ -25,10 +25,10 @@ from goldleaf.llm.words import LETTERS, slices, words_of
 
 UNKNOWN = "und"
 
-# About so many documents of each language are learned from, chosen by a hash of their id,
-# for up to MOST_LANGUAGES languages with the most labelled documents.
+# About so many documents of each language are learned from, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 400
-MOST_LANGUAGES = 100
+# Words are scored in so many languages at a time, to bound memory.
+LANGUAGES_AT_ONCE = 100
 FITTING_ROUNDS = 4
 SMOOTHING = 0.1
 
@@ -81,15 +81,15 @@ def fit_pieces(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, pieces: str, id_column: str = "doc_id", documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """A model of the languages in ``lang``, one task for each; rows without text or language are left out.
+    """A model of all languages in ``lang``, one task for each; rows without text or language are left out.
 
     ``pieces`` is the path of a sentencepiece model that gives the vocabulary.
     """
     vocabulary, _ = sentencepiece_vocabulary(pieces)
     labelled = labelled.where("lang is not null and text is not null")
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    sizes = labelled.groupBy("lang").count()
     share = F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) * F.col("count") < F.lit(1_000_000 * documents)
-    sample = labelled.join(F.broadcast(common), "lang").where(share).select("lang", "text")
+    sample = labelled.join(F.broadcast(sizes), "lang").where(share).select("lang", "text")
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         probability = fit_pieces(pa.array(rows["text"], pa.string()), vocabulary)
@@ -100,6 +100,13 @@ def fit_languages(labelled: DataFrame, pieces: str, id_column: str = "doc_id", d
     return LanguageModel(fitted["lang"].tolist(), vocabulary, table)
 
 
+def language_blocks(model: LanguageModel) -> Iterator[LanguageModel]:
+    """The model in parts of up to LANGUAGES_AT_ONCE languages, in order."""
+    for at in range(0, len(model.languages), LANGUAGES_AT_ONCE):
+        some = slice(at, at + LANGUAGES_AT_ONCE)
+        yield LanguageModel(model.languages[some], model.vocabulary, model.probability[:, some])
+
+
 def word_scores(rows: np.ndarray, model: LanguageModel) -> np.ndarray:
     """Log probability of each distinct word in each language."""
     size = np.array([len(p) for p in model.vocabulary.pieces])
@@ -134,8 +141,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, keep: Sequenc
             for part in slices(batch, TEXT):
                 words = words_of(part.column(TEXT), LETTERS, LONGEST - 1)
                 rows, which = distinct_words(words)
-                scores = word_scores(rows, model)
-                total = np.stack([np.bincount(words.row, weights=s[which], minlength=part.num_rows) for s in scores.T] or [np.zeros(part.num_rows)], axis=1)
+                sums = [np.bincount(words.row, weights=s[which], minlength=part.num_rows) for some in language_blocks(model) for s in word_scores(rows, some).T]
+                total = np.stack(sums or [np.zeros(part.num_rows)], axis=1)
                 best = np.argmax(total, axis=1)
                 score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 known = part.column("_letters").fill_null(False).to_numpy(zero_copy_only=False) & (len(model.languages) > 0)

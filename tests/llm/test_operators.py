@@ -163,6 +163,17 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(table, nothing).collect()} == {"und"}
 
 
+def test_every_labelled_language_is_learned(spark):
+    pick = random.Random(2)
+    rows = []
+    for i in range(130):  # made-up languages, each with words of its own
+        text = " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30))
+        rows.append((i, text, f"l{i}", "s", len(text)))
+    table = spark.createDataFrame(rows, DOCUMENTS)
+    found = language.identify_languages(table, language.fit_languages(table, language.default_pieces())).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: f"l{i}" for i in range(130)}
+
+
 def test_quality_of_held_out_documents(spark):
     labels = spark.read.parquet(os.path.join(data_dir("sf0.1"), "labels.parquet"))
     found = quality.document_quality(spark, data_dir("sf0.1")).join(labels, "doc_id").where("held_out").collect()
