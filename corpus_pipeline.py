@@ -16,6 +16,8 @@ from goldleaf.llm import language, mixing, near_duplicates, packing, quality
 from goldleaf.llm.tables import read_table
 from goldleaf.session import scratch_path
 
+ROW = "_row"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that can be told; those without a letter go. A missing lang is filled in."""
@@ -30,16 +32,26 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return quality.score_quality(docs, network, keep=docs.columns).where("predicted = 1").select(docs.columns)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents, stored with a number for each row: doc_id can be null or repeated."""
+    path = scratch_path(spark, f"rows-{uuid4().hex}")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    again = near_duplicates.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(again, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, or any without id if none has one."""
+    rows = numbered(spark, docs)
+    groups = near_duplicates.near_duplicates(rows, ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", ROW)).alias("first")
+    return rows.join(groups.groupBy("component_id").agg(first).select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each source at its target share: documents are left out or repeated."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    rows = numbered(spark, docs)
+    copies = mixing.mix_sources(rows, keep=[ROW]).where("copies > 0").select(ROW, "copies")
+    return rows.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ more, from the largest size to the smallest, carrying the words left over.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -120,18 +122,19 @@ def round_rates(cells: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(
-    documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, cap: int = CAP, id_column: str = "doc_id"
+    documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, cap: int = CAP, id_column: str = "doc_id", keep: Sequence[str] = ()
 ) -> DataFrame:
     """(id, source, size, source_size, target, copies, taken) of every document.
 
     A text's size is its number of words; null and empty texts have size 0 and
     take nothing. A null source is a source of its own, last in order. Repeated
-    rows each count, and get copies of their own. Other columns are left out.
+    rows each count, and get copies of their own. Other columns are left out,
+    but for those in ``keep``, which can tell rows of one id apart.
     The same table gives the same copies whatever the order of its rows.
     """
     sized = materialize(
         documents.select(
-            F.col(id_column).alias("id"), F.col("source"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+            F.col(id_column).alias("id"), F.col("source"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *keep
         )
     )
     cells = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
@@ -153,14 +156,14 @@ def mix_sources(
     earlier = Window.partitionBy("rank", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("before", F.coalesce(F.sum("in_part").over(earlier), F.lit(0))).drop("in_part")
     quota = parts.join(rounded, ["rank", "size"])
-    number = F.row_number().over(Window.partitionBy("rank", "size", "part").orderBy(F.xxhash64("id", F.lit(7)), "id"))
+    number = F.row_number().over(Window.partitionBy("rank", "size", "part").orderBy(F.xxhash64("id", F.lit(7)), "id", *keep))
     copies = F.col("whole") + (F.col("before") + F.col("number") <= F.col("extra")).cast("long")
     return (
         placed.withColumn("number", number)
         .join(quota, ["rank", "size", "part"])
         .withColumn("copies", copies)
         .join(targets.select("rank", "source_size", "target"), "rank")
-        .select(F.col("id").alias(id_column), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select(F.col("id").alias(id_column), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *keep)
     )
 
 

@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,13 +109,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, id_column: str = "doc_id",
     blocks = max(1, -(-pieces.count() // block_pieces))
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
-    def place(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["length", id_column, "piece"], ascending=[False, True, True], kind="stable")
+    def place(key: tuple, block: pa.Table) -> pa.Table:
+        block = block.sort_by([("length", "descending"), (id_column, "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")])
         bins, offsets = least_squares_bins(block["length"].to_numpy(), capacity)
-        return block.assign(sequence_id=key[0] + blocks * bins, offset=offsets)
+        return block.append_column("sequence_id", pa.array(key[0].as_py() + blocks * bins)).append_column("offset", pa.array(offsets))
 
     block = F.pmod(F.xxhash64(id_column, "piece"), F.lit(blocks))
-    return pieces.groupBy(block.alias("block")).applyInPandas(place, schema)
+    return pieces.groupBy(block.alias("block")).applyInArrow(place, schema)
 
 
 def sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
