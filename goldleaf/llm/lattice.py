@@ -17,8 +17,8 @@ from goldleaf.llm.words import Words, mix
 
 # Words of up to this many bytes, with the space that marks their beginning.
 LONGEST = 32
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_POWERS = np.cumprod(np.append(np.uint64(1), np.full(LONGEST + 1, _BASE)), dtype=np.uint64)
+BASE = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = np.cumprod(np.append(np.uint64(1), np.full(LONGEST + 1, BASE)), dtype=np.uint64)
 
 # Tries are built of so many words at a time, to bound memory.
 TRIE_WORDS = 16_384
@@ -30,17 +30,17 @@ class Vocabulary:
     def __init__(self, pieces: list[bytes]):
         known = set(pieces)
         self.pieces = pieces + [bytes([b]) for b in range(256) if bytes([b]) not in known]
-        self.longest = min(LONGEST, max(map(len, self.pieces)))
+        self.longest = max(map(len, self.pieces))
 
     @cached_property
     def table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(hashes in order, piece of each, whether a hash's upper bits occur at all)."""
-        fits = [i for i, p in enumerate(self.pieces) if 0 < len(p) <= LONGEST]
+        fits = [i for i, p in enumerate(self.pieces) if p]
         hashes = np.zeros(len(fits), dtype=np.uint64)
         for n, i in enumerate(fits):
             value = 0
             for byte in self.pieces[i]:
-                value = (value * int(_BASE) + byte + 1) % (1 << 64)
+                value = (value * int(BASE) + byte + 1) % (1 << 64)
             hashes[n] = value
         hashes = mix(hashes)
         order = np.argsort(hashes)
@@ -97,7 +97,7 @@ class Trie:
         self.shared = np.concatenate([np.zeros((len(rows), 1), np.int64), np.maximum.accumulate(first, axis=0)], axis=1)
         self.hash = np.zeros((len(rows), LONGEST + 1), dtype=np.uint64)
         for d in range(LONGEST):
-            self.hash[:, d + 1] = self.hash[:, d] * _BASE + self.rows[:, d] + np.uint64(1)
+            self.hash[:, d + 1] = self.hash[:, d] * BASE + self.rows[:, d] + np.uint64(1)
 
     def spans(self, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, list[tuple[int, np.ndarray, np.ndarray]]]]:
         """For each depth: the words that stand for a prefix of that length, and the pieces that end there.

@@ -3,7 +3,8 @@
 A word has as many tokens as its likeliest segmentation into vocabulary
 pieces. The distinct words of each slice of texts are put in a trie, and the
 best segmentation of each shared prefix is found once; the count at a word's
-end is kept and read by every occurrence of the word.
+end is kept and read by every occurrence of the word. Words too long for the
+trie are segmented one by one.
 """
 
 from __future__ import annotations
@@ -16,9 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.llm.language import default_pieces
-from goldleaf.llm.lattice import LONGEST, Vocabulary, distinct_words, sentencepiece_vocabulary, tries
+from goldleaf.llm.lattice import BASE, LONGEST, Vocabulary, distinct_words, sentencepiece_vocabulary, tries
 from goldleaf.llm.tables import read_table
-from goldleaf.llm.words import EXACT, slices, words_of
+from goldleaf.llm.words import EXACT, Words, slices, words_of
+
+
+# Pieces of long words are looked up from so many bytes at a time, to bound memory.
+BLOCK_BYTES = 1 << 17
 
 
 def piece_costs(rank: np.ndarray) -> np.ndarray:
@@ -27,6 +32,10 @@ def piece_costs(rank: np.ndarray) -> np.ndarray:
     return -np.log(share / share.sum())
 
 
+def chosen(words: Words, which: np.ndarray) -> Words:
+    return Words(words.data, words.offsets, *(x[which] for x in words[2:]))
+
+
 def word_tokens(rows: np.ndarray, vocabulary: Vocabulary, cost: np.ndarray) -> np.ndarray:
     """Pieces in the likeliest segmentation of each distinct word; of equally likely ones, in the shortest."""
     out = np.zeros(len(rows), dtype=np.int64)
@@ -46,11 +55,40 @@ def word_tokens(rows: np.ndarray, vocabulary: Vocabulary, cost: np.ndarray) -> n
     return out
 
 
+def long_word_tokens(words: Words, vocabulary: Vocabulary, cost: np.ndarray) -> np.ndarray:
+    """The same for each of the given words, of any length."""
+    number = np.arange(len(words.start))
+    size = words.end - words.start + 1  # with the space before it
+    first = np.cumsum(size) - size
+    word, stop = np.repeat(number, size), np.repeat(first + size, size)
+    text = words.data[np.maximum(np.arange(len(word)) - first[word] + words.start[word] - 1, 0)].astype(np.uint64)
+    text[first] = 0x20
+    # A word has a place before each of its bytes and one at its end.
+    least, tokens = [np.inf] * (len(word) + len(size)), [0] * (len(word) + len(size))
+    for place in (first + number).tolist():
+        least[place] = 0.0
+    for low in range(0, len(word), BLOCK_BYTES):
+        begin = np.arange(low, min(len(word), low + BLOCK_BYTES))
+        value, found = np.zeros(len(begin), np.uint64), []
+        for length in range(1, vocabulary.longest + 1):
+            inside = begin + length <= stop[begin]
+            begin, value = begin[inside], value[inside]
+            value = value * BASE + text[begin + length - 1] + np.uint64(1)
+            at, piece = vocabulary.find(value)
+            found.append((begin[at] + word[begin[at]], np.full(len(at), length), cost[piece]))
+        place, length, price = map(np.concatenate, zip(*found))
+        order = np.argsort(place, kind="stable")
+        for i, j, p in zip(place[order].tolist(), (place + length)[order].tolist(), price[order].tolist()):
+            total, count = least[i] + p, tokens[i] + 1
+            if total <= least[j] - 1e-9 or total < least[j] + 1e-9 and count < tokens[j]:
+                least[j], tokens[j] = total, count
+    return np.array(tokens, dtype=np.int64)[first + size + number]
+
+
 def count_tokens(documents: DataFrame, pieces: str, id_column: str = "doc_id") -> DataFrame:
     """(id, n_words, n_tokens) of every document.
 
-    Words are separated by ASCII white space; one of more than 31 bytes counts
-    as several. Null and empty texts have no tokens. Repeated rows stay
+    Words are separated by ASCII white space and can have any length. Null and empty texts have no tokens. Repeated rows stay
     repeated; other columns are left out. ``pieces`` is the path of a
     sentencepiece model that gives the vocabulary.
     """
@@ -61,9 +99,15 @@ def count_tokens(documents: DataFrame, pieces: str, id_column: str = "doc_id") -
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words = words_of(part.column("text"), EXACT, LONGEST - 1)
-                rows, which = distinct_words(words)
-                tokens = np.bincount(words.row, weights=word_tokens(rows, *shared.value)[which], minlength=part.num_rows)
+                words = words_of(part.column("text"), EXACT)
+                long = words.end - words.start >= LONGEST
+                rows, which = distinct_words(chosen(words, ~long))
+                each = np.zeros(len(long), dtype=np.int64)
+                each[~long] = word_tokens(rows, *shared.value)[which]
+                if long.any():
+                    _, first, which = np.unique(words.hash[long], return_index=True, return_inverse=True)
+                    each[long] = long_word_tokens(chosen(words, np.flatnonzero(long)[first]), *shared.value)[which]
+                tokens = np.bincount(words.row, weights=each, minlength=part.num_rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(words.counts.astype(np.int64)), pa.array(tokens.astype(np.int64))], names=[id_column, "n_words", "n_tokens"]
                 )

@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from goldleaf.llm import components, encoding, exact_search, language, licences, mixing, near_duplicates, nearest, packing, quality, token_counts, urls
+from goldleaf.llm import components, encoding, exact_search, language, lattice, licences, mixing, near_duplicates, nearest, packing, quality, token_counts, urls
 from tests.conftest import data_dir
 from tests.llm.test_texts import plain_words
 
@@ -194,6 +194,23 @@ def test_token_counts_of_odd_texts(spark):
     assert found == {0: (0, 0), 1: (0, 0), 2: (0, 0), 3: (1, 1), 4: (2, 2)}
 
 
+def test_long_words_are_counted_whole(spark):
+    vocabulary, rank = lattice.sentencepiece_vocabulary(language.default_pieces())
+    price = dict(zip(vocabulary.pieces, token_counts.piece_costs(rank)))
+
+    def plain(word: str) -> int:
+        text = b" " + word.encode()
+        best = [(0.0, 0)]
+        for end in range(1, len(text) + 1):
+            best.append(min((round(best[i][0] + price[text[i:end]], 9), best[i][1] + 1) for i in range(end) if text[i:end] in price))
+        return best[-1][1]
+
+    texts = ["https://www.example.com/some/long/path/to/an/interesting/page", "日本語の文には空白がないので、一つの文が一つの語になります。" * 3, "x" * 31, "y" * 32, "internationalization" * 9]
+    texts.append(" the ".join([*texts, texts[0]]))
+    found = {r.doc_id: (r.n_words, r.n_tokens) for r in token_counts.count_tokens(documents(spark, texts), language.default_pieces()).collect()}
+    assert found == {i: (len(t.split()), sum(map(plain, t.split()))) for i, t in enumerate(texts)}
+
+
 def test_licence_notices(spark):
     plain = [" ".join(t.split()[:30]) for t in made_up_texts(60)[:60]]
     texts = plain + [
