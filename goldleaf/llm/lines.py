@@ -10,13 +10,11 @@ a document is the numbers of the lines to drop.
 
 from __future__ import annotations
 
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldleaf.llm.tables import read_table
-from goldleaf.session import scratch_path
+from goldleaf.llm.tables import read_table, stored
 
 LEAST_CHARACTERS = 10
 LEAST_DOCUMENTS = 2
@@ -38,14 +36,6 @@ def folded(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """The table, written to the shared scratch folder and read again."""
-    spark = table.sparkSession
-    path = scratch_path(spark, f"{name}-{uuid4().hex}")
-    table.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def dropped_lines(documents: DataFrame, id_column: str, least_documents: int, least_characters: int) -> DataFrame:
     """(id, version, gone): the numbers of the lines to drop, for each text that has any.
 

@@ -56,7 +56,7 @@ def token_pieces(
             for part in slices(batch):
                 rows, out, kept = [], [], []
                 for row, text in enumerate(part.column("text").to_pylist()):
-                    ids = np.append(encode(text or ""), np.uint32(end_id))
+                    ids = np.array([*encode(text or ""), end_id], dtype=np.uint32)
                     for n, (start, length) in enumerate(cut(len(ids), capacity)):
                         own = ids[start : start + length]
                         rows.append(row)

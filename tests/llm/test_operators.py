@@ -121,7 +121,7 @@ def test_url_rules(spark):
 
 def test_packed_pieces_give_the_documents_back(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    texts = ["short", None, "", "word " * 3000, "  odd \t\n spaces ", "日本語 " * 500, "short"]
+    texts = ["short", None, "", "word " * 3000, "  odd \t\n spaces ", "日本語 " * 500, "short", "a" + " " * 1_000_000 + "b"]
     pieces = packing.token_pieces(documents(spark, texts), ranks, keep_ids=True)
     packed = packing.pack(pieces)
     encode = encoding.encoder(ranks)
@@ -130,7 +130,7 @@ def test_packed_pieces_give_the_documents_back(spark):
         assert r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4"))
         parts[r.doc_id][r.start] = r.ids
     for i, text in enumerate(texts):
-        assert [t for _, ids in sorted(parts[i].items()) for t in ids] == [*encode(text or "").tolist(), 2]
+        assert [t for _, ids in sorted(parts[i].items()) for t in ids] == [*encode(text or ""), 2]
     for r in packing.sequences(packed).collect():
         assert len(r.ids) <= 1024 and r.offsets[0] == 0
         for doc, at, end in zip(r.doc_ids, r.offsets, [*r.offsets[1:], len(r.ids)]):
@@ -143,8 +143,8 @@ def test_ids_are_those_of_the_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     encode = encoding.encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    for text in ["it's 'tis", "a  b\u3000 c", "日本語 テスト", "x\x1c y", "\n\n a", "é à ç " * 20, "<|endoftext|>", "a <|endoftext|>  b<|endoftext|><|endoftext|>\n", "<|endoftext |>"]:
-        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    for text in ["it's 'tis", "a  b\u3000 c", "日本語 テスト", "x\x1c y", "\n\n a", "é à ç " * 20, "<|endoftext|>", "a <|endoftext|>  b<|endoftext|><|endoftext|>\n", "<|endoftext |>", "\n" * 1_000_000 + "<|endoftext|>"]:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_languages_of_held_out_documents(spark):
