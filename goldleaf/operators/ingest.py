@@ -220,19 +220,23 @@ def staged_attributes(t: Tables, layout=PRODUCT_LAYOUT) -> DataFrame:
     )
 
 
-def attr_unmapped_warn(attrs: DataFrame, t: Tables) -> DataFrame:
-    """Grade attributes without an active definition WARN / MAP_NOT_FOUND.
+def attr_unmapped_warn(t: Tables) -> DataFrame:
+    """Staged attributes; those that no column rule of their company maps are graded WARN / MAP_NOT_FOUND.
 
-    The raw value stays in ``source_id`` (the label, else the id), so later
+    Their raw value (the label, else the id) is kept in ``source_id``, so later
     stages can still read it.
     """
-    defs = t.small("attr_definitions").filter(F.col("is_active")).select(
-        "attr_cd", F.lit(True).alias("_mapped")
-    )
-    j = attrs.join(defs, "attr_cd", "left")
+    rules = t.read("column_rules").select(F.col("group_company_cd").alias("company_cd"), "attr_cd").distinct()
+    rules = t.hint(rules.withColumn("_mapped", F.lit(True)), "column_rules")
+    records = product_records(t, True)
+    companies = t.listing(accepted_files(t, "PRODUCT").select("file_id", "company_cd"))
+    j = attr_pairs(records).join(companies, "file_id").join(rules, ["company_cd", "attr_cd"], "left")
     unmapped = F.col("_mapped").isNull()
     return j.select(
-        *[c for c in attrs.columns if c != "source_id"],
+        "file_id",
+        "line_no",
+        "attr_cd",
+        "source_label",
         F.when(unmapped, F.coalesce("source_label", "source_id")).otherwise(F.col("source_id")).alias("source_id"),
         F.when(unmapped, F.lit("WARN")).alias("quality_status"),
         F.when(unmapped, F.lit(MAP_NOT_FOUND)).alias("reason"),

@@ -265,12 +265,12 @@ class TokenDictionary:
         """Add ``_pkey``, the tokens found in ``text`` left to right (``found``) and, if named, the text
         left when they are removed (``leftover``, null when nothing is left). A null text finds null."""
         r = records.withColumn("_pkey", self.pattern_key(F.col(company_col))).withColumn("_ttext", text)
-        scanned = self._scan(r.select("_pkey", "_ttext").filter(F.col("_ttext").isNotNull()).distinct())
+        scanned = self.scan(r.select("_pkey", "_ttext").filter(F.col("_ttext").isNotNull()).distinct())
         cols = [F.col("_f").alias(found)] + ([F.col("_l").alias(leftover)] if leftover else [])
         scanned = scanned.select("_pkey", "_ttext", *cols)
         return r.join(scanned, ["_pkey", "_ttext"], "left").drop("_ttext")
 
-    def _scan(self, texts: DataFrame) -> DataFrame:
+    def scan(self, texts: DataFrame) -> DataFrame:
         """Longest-match left-to-right scan of distinct (``_pkey``, ``_ttext``) by equi-join."""
         text = F.col("_ttext")
         n = F.length(text)
@@ -313,7 +313,7 @@ class TokenDictionary:
 
     def item_of(self, tokens: DataFrame, token_col: str) -> DataFrame:
         """Add ``token_item_cd``, the item code of each matched token (a broadcast join)."""
-        j = tokens.join(self.items, (tokens._pkey == self.items._mco) & (fold_case(tokens[token_col]) == self.items._tok), "left")
+        j = tokens.join(self.items, (F.col("_pkey") == F.col("_mco")) & (fold_case(F.col(token_col)) == F.col("_tok")), "left")
         return j.drop("_mco", "_tok", "_tid")
 
 

@@ -1,12 +1,4 @@
-"""Attribute jobs: policy choice, cleansing and grading, typed slots and the
-attribute masters of products and models.
-
-Cleansing is one pipeline: lookups that need several cells of a record
-(brand, category path, currency) are size-checked broadcast joins on the
-record, one ``inline`` turns it into attribute rows, and per-value lookups
-(list items, category codes, colour tokens) are broadcast joins on those
-narrow rows. Policies are rule rows: they are read once on the driver
-and become one ``when`` chain, so choosing a policy costs no join at all.
+"""Attribute jobs: typed slots and the attribute masters of products and models.
 
 The attribute masters are merged per entity over the entity's ordered
 batches with ranking windows keyed by (entity, attribute); each window holds
@@ -17,44 +9,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from goldleaf.functions.text import WHITESPACE, clean, embedded_code
-from goldleaf.functions.values import (
-    INVALID_TYPE_CAST,
-    SOURCE_RAW_NOT_FOUND,
-    master_price,
-    parse_number,
-    parse_timestamp,
-)
+from goldleaf.functions.text import clean, embedded_code
+from goldleaf.functions.values import master_price, parse_number, parse_timestamp
 from goldleaf.operators import files as files_ops
-from goldleaf.operators import ingest, matching
-from goldleaf.operators.lookups import (
-    LIST_ATTRIBUTES,
-    LIST_GROUP_NOT_FOUND,
-    REF_NOT_FOUND,
-    category_donors,
-    leaf_category,
-    resolve_brand,
-    resolve_categories,
-    resolve_company_code,
-    resolve_currency,
-    resolve_list,
-)
+from goldleaf.operators import ingest
 from goldleaf.plans.jobs import open_tables
 from goldleaf.plans.master import IDENTITY, MODEL, ProductRun, keyed
-from goldleaf.sources.layout import PRODUCT_LAYOUT, pair
 from goldleaf.sources.tables import Tables
 
-MISSING_ATTR_DEFINITION = "MISSING_ATTR_DEFINITION"
-MISSING_CLEANSE_POLICY = "MISSING_CLEANSE_POLICY"
-MISSING_MATCH_KIND = "MISSING_MATCH_KIND"
-REF_TABLE_MAP_NOT_FOUND = "REF_TABLE_MAP_NOT_FOUND"
-COLOR_OUTPUT_EMPTY = "COLOR_OUTPUT_EMPTY"
-UNSUPPORTED_DATA_TYPE = "UNSUPPORTED_DATA_TYPE"
-MAP_NOT_FOUND = "MAP_NOT_FOUND"
-
 SLOTS = ["value_text", "value_num", "value_date", "value_cd", "unit_cd"]
 DATE_TYPES = ("DATE", "TIMESTAMPTZ")
 
@@ -284,341 +249,7 @@ def merge_counts(t: Tables, masters: AttributeMasters) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- policies
-
-
-def _policy_rows(t: Tables) -> tuple[list, dict]:
-    """Active policies and each active definition's cleanse phase (rule rows)."""
-    pol = (
-        t.read("cleanse_policies")
-        .filter(F.col("is_active"))
-        .select("policy_id", "attr_cd", "gp_scope", "brand_scope", "category_scope", "step_no")
-        .collect()
-    )
-    phases = {
-        r["attr_cd"]: r["cleanse_phase"]
-        for r in t.read("attr_definitions").filter(F.col("is_active")).select("attr_cd", "cleanse_phase").collect()
-    }
-    return pol, phases
-
-
-def policy_column(t: Tables) -> Column:
-    """The chosen policy id of a row with ``attr_cd``, ``company_cd`` and the upper-cased scope codes.
-
-    Candidates share the attribute and have no company scope or the row's
-    company. In step order (0 last, then policy id), above phase 10 the
-    first candidate whose brand and category scopes all equal the row's
-    scope (ignoring case) wins; otherwise the last candidate without brand
-    and category scopes wins.
-    """
-    pol, phases = _policy_rows(t)
-    by_attr: dict[str, list] = {}
-    for p in pol:
-        by_attr.setdefault(p["attr_cd"], []).append(p)
-    chain = None
-    for attr, cands in sorted(by_attr.items()):
-        cands.sort(key=lambda p: (p["step_no"] == 0, p["step_no"], p["policy_id"]))
-
-        def gp_ok(p) -> Column:
-            return F.lit(True) if p["gp_scope"] is None else F.coalesce(F.col("company_cd") == F.lit(p["gp_scope"]), F.lit(False))
-
-        def scope_ok(p) -> Column:
-            cond = F.lit(True)
-            for scope, col in (("brand_scope", SCOPE_BRAND_UPPER), ("category_scope", SCOPE_CATEGORY_UPPER)):
-                if p[scope] is not None:
-                    cond = cond & F.coalesce(F.col(col) == F.lit(p[scope].upper()), F.lit(False))
-            return cond
-
-        scoped = [p for p in cands if p["brand_scope"] is not None or p["category_scope"] is not None]
-        unscoped = [p for p in cands if p["brand_scope"] is None and p["category_scope"] is None]
-        phase = phases.get(attr)
-        picks = []
-        if phase is None or phase > 10:
-            picks += [F.when(gp_ok(p) & scope_ok(p), F.lit(p["policy_id"])) for p in scoped]
-        picks += [F.when(gp_ok(p), F.lit(p["policy_id"])) for p in reversed(unscoped)]
-        winner = F.coalesce(*picks, F.lit(None).cast("bigint")).cast("bigint")
-        chain = (F.when(F.col("attr_cd") == attr, winner) if chain is None else chain.when(F.col("attr_cd") == attr, winner))
-    return chain.cast("bigint") if chain is not None else F.lit(None).cast("bigint")
-
-
-# Scope codes upper-cased once per record: policy choice compares them with
-# every scoped candidate, and a conditional chain would otherwise case-map
-# the same cells again for each candidate of each attribute row.
-SCOPE_BRAND_UPPER = "_scope_brand_up"
-SCOPE_CATEGORY_UPPER = "_scope_category_up"
-SCOPE_COLUMNS = ("scope_brand_cd", "scope_category_cd", SCOPE_BRAND_UPPER, SCOPE_CATEGORY_UPPER)
-
-
-def record_scope(records: DataFrame, t: Tables) -> DataFrame:
-    """Records with their brand lookup, category levels and the two scope codes (also upper-cased)."""
-    r = resolve_categories(resolve_brand(records, t), t)
-    dim = t.small("category_dim").select(F.col("g_category_id").alias("_c1"), F.col("g_category_cd").alias("scope_category_cd"))
-    r = r.join(dim, r.cat_1 == dim._c1, "left").drop("_c1")
-    return (
-        r.withColumn("scope_brand_cd", F.col("g_brand_cd"))
-        .withColumn(SCOPE_BRAND_UPPER, F.upper("scope_brand_cd"))
-        .withColumn(SCOPE_CATEGORY_UPPER, F.upper("scope_category_cd"))
-    )
-
-
-def policy_resolve(spark: SparkSession, root: str) -> DataFrame:
-    """The cleansing policy chosen for each staged attribute of every record."""
-    t = open_tables(spark, root)
-    rec = record_scope(ingest.product_records(t, accepted_only=False), t)
-    scoped = ingest.attr_first_wins(rec, keep=("company_cd", *SCOPE_COLUMNS))
-    pid = policy_column(t)
-    return scoped.select(
-        "file_id", "line_no", "attr_cd", pid.alias("policy_id"),
-        F.when(pid.isNull(), F.lit(MISSING_CLEANSE_POLICY)).alias("reason"),
-    )
-
-
-# ---------------------------------------------------------------- cleansing
-
-
-# List attributes looked up per value through the company crosswalk.
-LIST_LOOKUP_ATTRS = (*LIST_ATTRIBUTES.keys(), "MATERIAL")
-DERIVED_ATTRS = ("CATEGORY_LEAF", "CURRENCY")
-
-
-def cleanse_records(t: Tables, accepted_only: bool = True) -> DataFrame:
-    """Graded attribute rows of product records, one per attribute value.
-
-    One pipeline, no branches: record-level lookups that need several cells
-    of a record (brand, the category path, the company's currency, the
-    colour scan pattern) run on the record; one ``inline`` then makes the
-    long attribute rows, multi-value attributes (colour tokens, material
-    values) are exploded in place, and the per-value lookups (list items,
-    category codes, token items) are broadcast joins on the narrow rows.
-
-    Columns: file_id, line_no, company_cd, attr_cd, attr_seq, source_id,
-    source_label, policy_id, matcher_kind, value_text, value_num,
-    value_date, value_cd, quality_status, reason_cd.
-    """
-    cells = [r.column for r in PRODUCT_LAYOUT if r.attr_cd]
-    rec = ingest.product_records(t, accepted_only=accepted_only).select("file_id", "line_no", "company_cd", *cells)
-    rec = record_scope(rec, t)
-    leaf, _ = leaf_category(category_donors(t))
-    rec = resolve_currency(rec, t)
-    rec = resolve_company_code(rec, t, clean("gp_cd"), "gpco")
-    tokens = matching.TokenDictionary(t, "COLOR")
-    rec = tokens.with_tokens(rec, clean("dial_color"), "_colour_tokens")
-    null_s = F.lit(None).cast("string")
-    null_parts = F.lit(None).cast("array<string>")
-    material_parts = F.filter(
-        F.transform(F.split(F.col("material"), "/"), lambda p: F.nullif(F.btrim(p, F.lit(WHITESPACE)), F.lit(""))),
-        lambda p: p.isNotNull(),
-    )
-    colour_tokens = F.col("_colour_tokens")
-
-    def attr_struct(attr, sid, slb, present, ref_id=None, ref_cd=None, ref_text=None, pre=None, parts=None):
-        return F.struct(
-            F.lit(attr).alias("attr_cd"),
-            sid.alias("source_id"),
-            slb.alias("source_label"),
-            present.alias("present"),
-            (ref_id if ref_id is not None else F.lit(None)).cast("bigint").alias("ref_id"),
-            (ref_cd if ref_cd is not None else null_s).alias("ref_cd"),
-            (ref_text if ref_text is not None else null_s).alias("ref_text"),
-            (pre if pre is not None else F.lit(None).cast("struct<cd:string,grade:string>")).alias("pre"),
-            (parts if parts is not None else null_parts).alias("parts"),
-        )
-
-    structs = []
-    for attr in dict.fromkeys(r.attr_cd for r in PRODUCT_LAYOUT if r.attr_cd):
-        id_col, label_col = pair(attr)
-        sid = clean(id_col) if id_col else null_s
-        slb = clean(label_col) if label_col else null_s
-        present = sid.isNotNull() | slb.isNotNull()
-        extra = {}
-        if attr == "BRAND":
-            extra = {"ref_id": F.col("g_brand_id"), "ref_cd": F.col("g_brand_cd"), "ref_text": F.col("g_brand_nm")}
-        elif attr.startswith("CATEGORY_"):
-            extra = {"ref_id": F.col(f"cat_{attr[-1]}")}
-        elif attr == "GP_CD":
-            extra = {"ref_cd": F.col("gpco_cd"), "ref_text": F.col("gpco_cd")}
-        elif attr == "DIAL_COLOR":
-            extra = {"parts": colour_tokens}
-        elif attr == "MATERIAL":
-            extra = {"parts": material_parts}
-        structs.append(attr_struct(attr, sid, slb, present, **extra))
-    filled = clean(F.concat_ws("", *cells)).isNotNull()  # blank records are rejected at ingest
-    structs.append(attr_struct("CATEGORY_LEAF", null_s, null_s, filled, ref_id=leaf))
-    structs.append(
-        attr_struct(
-            "CURRENCY", null_s, null_s, filled,
-            pre=F.struct(F.col("currency_cd").alias("cd"), F.col("currency_grade").alias("grade")),
-        )
-    )
-    long = rec.select(
-        "file_id", "line_no", "company_cd", *SCOPE_COLUMNS, "_pkey", F.inline(F.array(*structs))
-    ).filter(F.col("present"))
-
-    # policy and definition of every attribute row (rule rows: an expression and two broadcast joins)
-    long = long.withColumn("policy_id", policy_column(t))
-    pol = t.small("cleanse_policies").select(
-        F.col("policy_id").alias("_pid"), F.upper("data_type").alias("_pdt"), "matcher_kind", "ref_dictionary"
-    )
-    defs = t.small("attr_definitions").filter(F.col("is_active")).select(F.col("attr_cd").alias("_dattr"))
-    long = long.join(pol, long.policy_id == pol._pid, "left").join(defs, long.attr_cd == defs._dattr, "left")
-
-    # multi-value attributes become one row per value, in place
-    dt, mk = F.col("_pdt"), F.col("matcher_kind")
-    multi_token = (F.col("attr_cd") == "DIAL_COLOR") & (mk == "TOKEN_DICT")
-    multi_material = (F.col("attr_cd") == "MATERIAL") & (dt == "LIST")
-    one = F.array(F.struct(F.lit(1).alias("seq"), null_s.alias("part")))
-    numbered = F.transform(F.col("parts"), lambda x, i: F.struct((i + 1).alias("seq"), x.alias("part")))
-    values = F.when((multi_token | multi_material) & (F.size("parts") > 0), numbered).otherwise(one)
-    long = long.select("*", F.inline(values)).drop("parts")
-
-    # per-value lookups on the narrow rows
-    long = tokens.item_of(long.withColumn("_tok", F.when(multi_token, F.col("part"))), "_tok").drop("_tok", "_pkey")
-    is_list = F.col("attr_cd").isin(*LIST_LOOKUP_ATTRS)
-    list_id = F.when(is_list & ~multi_material, F.col("source_id"))
-    list_label = F.when(multi_material, F.col("part")).when(is_list, F.col("source_label"))
-    long = resolve_list(long, t, F.when(is_list, F.col("attr_cd")), list_id, list_label, "l")
-    cats = t.small("category_dim").select(
-        F.col("g_category_id").alias("_cid"), F.col("g_category_cd").alias("_ccd"), F.col("g_category_nm").alias("_cnm")
-    )
-    long = long.join(cats, F.col("attr_cd").startswith("CATEGORY_") & (long.ref_id == cats._cid), "left")
-
-    ref_cd = F.coalesce(F.col("ref_cd"), F.col("_ccd"))
-    ref_text = F.coalesce(F.col("ref_text"), F.col("_cnm"))
-    lst_cd = F.when(F.col("attr_cd") == "CURRENCY", F.col("pre.cd")).otherwise(F.col("l_item_cd"))
-    lst_label = F.when(F.col("attr_cd") == "CURRENCY", F.col("pre.cd")).otherwise(F.col("l_item_label"))
-    lst_grade = F.when(F.col("attr_cd") == "CURRENCY", F.col("pre.grade")).otherwise(F.col("l_grade"))
-    raw = F.coalesce(F.col("source_label"), F.col("source_id"))
-    num = parse_number(raw)
-    dte = parse_timestamp(raw)
-    is_ref_match = (dt == "REF") & mk.isin("ID_EXACT", "LABEL_EXACT", "DERIVE_COALESCE")
-    no_ref_map = is_ref_match & F.col("ref_dictionary").isNull() & (mk != "DERIVE_COALESCE")
-    is_list_match = (dt == "LIST") & mk.isin("ID_EXACT", "LABEL_EXACT", "DERIVE_FROM_GP")
-    typed = dt.isin("TEXT", "NUM", *DATE_TYPES)
-    token_hit = multi_token & F.col("part").isNotNull()
-    grade = (
-        F.when(F.col("_dattr").isNull(), F.lit("WARN"))
-        .when(F.col("policy_id").isNull(), F.lit("WARN"))
-        .when(multi_token, F.when(token_hit, F.lit("OK")).otherwise(F.lit("WARN")))
-        .when(no_ref_map, F.lit("NG"))
-        .when(is_ref_match, F.when(ref_cd.isNotNull(), F.lit("OK")).otherwise(F.lit("WARN")))
-        .when(is_list_match, F.coalesce(lst_grade, F.lit("NG")))
-        .when(dt.isin("REF", "LIST"), F.lit("WARN"))
-        .when(raw.isNull() & typed, F.lit("NG"))
-        .when(dt == "TEXT", F.lit("OK"))
-        .when(dt == "NUM", F.when(num.isNull(), F.lit("NG")).otherwise(F.lit("OK")))
-        .when(dt.isin(*DATE_TYPES), F.when(dte.isNull(), F.lit("NG")).otherwise(F.lit("OK")))
-        .otherwise(F.lit("WARN"))
-    )
-    reason = (
-        F.when(F.col("_dattr").isNull(), F.lit(MISSING_ATTR_DEFINITION))
-        .when(F.col("policy_id").isNull(), F.lit(MISSING_CLEANSE_POLICY))
-        .when(multi_token, F.when(~token_hit, F.lit(COLOR_OUTPUT_EMPTY)))
-        .when(no_ref_map, F.lit(REF_TABLE_MAP_NOT_FOUND))
-        .when(is_ref_match, F.when(ref_cd.isNull(), F.lit(REF_NOT_FOUND)))
-        .when(is_list_match, F.when(F.coalesce(lst_grade, F.lit("NG")) != "OK", F.lit(LIST_GROUP_NOT_FOUND)))
-        .when(dt.isin("REF", "LIST"), F.lit(MISSING_MATCH_KIND))
-        .when(raw.isNull() & typed, F.lit(SOURCE_RAW_NOT_FOUND))
-        .when(dt == "TEXT", F.lit(None))
-        .when(dt == "NUM", F.when(num.isNull(), F.lit(INVALID_TYPE_CAST)))
-        .when(dt.isin(*DATE_TYPES), F.when(dte.isNull(), F.lit(INVALID_TYPE_CAST)))
-        .otherwise(F.lit(UNSUPPORTED_DATA_TYPE))
-    )
-    usable = grade != "NG"
-    return long.select(
-        "file_id",
-        "line_no",
-        "company_cd",
-        "attr_cd",
-        F.col("seq").cast("smallint").alias("attr_seq"),
-        "source_id",
-        F.when(multi_material, F.col("part")).otherwise(F.col("source_label")).alias("source_label"),
-        "policy_id",
-        "matcher_kind",
-        F.when(usable & multi_token, F.col("token_item_cd"))
-        .when(usable & (dt == "TEXT"), raw)
-        .when(usable & is_ref_match, ref_text)
-        .when(usable & is_list_match, lst_label)
-        .alias("value_text"),
-        F.when(dt == "NUM", num).alias("value_num"),
-        F.when(dt.isin(*DATE_TYPES), dte).alias("value_date"),
-        F.when(usable & multi_token, F.col("token_item_cd"))
-        .when(is_ref_match, ref_cd)
-        .when(usable & is_list_match, lst_cd)
-        .alias("value_cd"),
-        grade.alias("quality_status"),
-        reason.alias("reason_cd"),
-    )
-
-
-def product_cleanse(spark: SparkSession, root: str) -> DataFrame:
-    """Cleansed attribute rows of accepted product files, each graded OK, WARN or NG."""
-    return cleanse_records(open_tables(spark, root)).drop("company_cd")
-
-
-def cleanse_grade(spark: SparkSession, root: str) -> DataFrame:
-    """The handler route (policy, matcher) and grade of every staged attribute."""
-    return cleanse_records(open_tables(spark, root)).select(
-        "file_id", "line_no", "attr_cd", "attr_seq", "policy_id", "matcher_kind", "quality_status", "reason_cd"
-    )
-
-
-def cleanse_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch: attributes read and graded OK, WARN and NG, with the batch status."""
-    rows = cleanse_records(open_tables(spark, root))
-    g = F.col("quality_status")
-    counts = rows.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(g == "OK").alias("ok"),
-        F.count_if(g == "WARN").alias("warn"),
-        F.count_if(g == "NG").alias("ng"),
-    )
-    status = (
-        F.when((F.col("warn") == 0) & (F.col("ng") == 0), F.lit("SUCCESS"))
-        .when(F.col("ok") > 0, F.lit("PARTIAL"))
-        .otherwise(F.lit("FAILED"))
-    )
-    return counts.withColumn("status", status)
-
-
-def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Cleansed attributes that may reach the masters: OK and WARN only."""
-    rows = cleanse_records(open_tables(spark, root))
-    return rows.filter(F.col("quality_status").isin("OK", "WARN")).drop("company_cd")
-
-
-def attr_pending(spark: SparkSession, root: str) -> DataFrame:
-    """Cleansed attribute rows still unresolved (all four value slots null), for a rerun."""
-    rows = cleanse_records(open_tables(spark, root))
-    pending = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in ("value_text", "value_num", "value_date", "value_cd")])
-    return rows.filter(pending).select("file_id", "line_no", "attr_cd", "attr_seq", "source_id", "source_label", "quality_status", "reason_cd")
-
-
-def attr_unmapped_warn(spark: SparkSession, root: str) -> DataFrame:
-    """Staged attributes graded WARN / MAP_NOT_FOUND when no active definition maps them."""
-    t = open_tables(spark, root)
-    return ingest.attr_unmapped_warn(ingest.attr_pairs(t.product_feed), t)
-
-
-def attr_writeback(spark: SparkSession, root: str) -> DataFrame:
-    """Staged attribute rows with cleansed values written over them on the full key.
-
-    Staged rows that cleansing resolved are replaced by the cleansed rows,
-    and generated multi-value rows (colour tokens, material values) are
-    added under their own sequence numbers.
-    """
-    t = open_tables(spark, root)
-    staged = ingest.staged_attributes(t).select(
-        "file_id", "line_no", "attr_cd", "attr_seq", "source_id", "source_label",
-        *[F.lit(None).cast(tp).alias(c) for c, tp in (("value_text", "string"), ("value_num", "decimal(18,4)"),
-                                                      ("value_date", "timestamp_ntz"), ("value_cd", "string"))],
-        F.lit(None).cast("string").alias("quality_status"),
-    )
-    results = cleanse_records(t).select(
-        "file_id", "line_no", "attr_cd", "attr_seq", "source_id", "source_label",
-        "value_text", "value_num", "value_date", "value_cd", "quality_status",
-    )
-    key = ["file_id", "line_no", "attr_cd", "attr_seq"]
-    return staged.join(results.select(*key), key, "left_anti").unionByName(results)
+# ---------------------------------------------------------------- values in cells
 
 
 def embedded_code_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@
   by ``error_id``.
 - ``staged_attr`` and ``staged_event``: staged product attributes and events,
   partitioned by batch (``file_id``).
-- ``cleansed_attr``: graded attribute rows.
+- ``cleansed_attr``: graded attribute rows, kept by ``AttributeStore``: a run cleanses what is still pending.
 - ``product_ident``: the identity map; ids are dense and start after the
   highest id already written.
 - ``masters/version=T``: the product, attribute and model masters after the
@@ -24,7 +24,6 @@ folder changes nothing. A failed run leaves the version before it in place.
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +32,12 @@ from pyspark.sql import functions as F
 from goldleaf.operators import files as files_ops
 from goldleaf.operators import ingest
 from goldleaf.plans import summaries
-from goldleaf.plans.attributes import AttributeMasters, cleanse_records, merge_counts
+from goldleaf.plans.attributes import AttributeMasters, merge_counts
+from goldleaf.plans.graded import graded_values
 from goldleaf.plans.jobs import open_tables
 from goldleaf.plans.master import IDENTITY, ProductRun, number_identities
+from goldleaf.plans.stored_attributes import AttributeStore
+from goldleaf.sources.versions import complete, complete_versions, version_folder
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -60,31 +62,19 @@ def _append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], p
     return n
 
 
-def _versions(spark: SparkSession, out: str) -> list[int]:
-    """The versions of the masters that were written to the end, in order."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(out, "masters", "version=*", "_COMPLETE"))
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-    return sorted(int(f.getPath().getParent().getName().removeprefix("version=")) for f in found)
-
-
-def _complete(spark: SparkSession, folder: str) -> None:
-    mark = spark._jvm.org.apache.hadoop.fs.Path(folder, "_COMPLETE")
-    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark).close()
-
-
 def current_master(spark: SparkSession, out: str, name: str) -> DataFrame:
     """``product_master``, ``product_eav`` or ``model_master`` as the last finished run left it."""
-    return spark.read.parquet(os.path.join(out, "masters", f"version={_versions(spark, out)[-1]}", name))
+    masters = os.path.join(out, "masters")
+    return spark.read.parquet(os.path.join(version_folder(masters, complete_versions(spark, masters)[-1]), name))
 
 
 def write_masters(spark: SparkSession, out: str, run: ProductRun, values: DataFrame, ident_path: str) -> int:
     """Merge a run into the current masters and write the next version; returns new identities."""
-    versions = _versions(spark, out)
+    masters = os.path.join(out, "masters")
     merged = summaries.summarize(run, values)
-    if versions:
+    if complete_versions(spark, masters):
         merged = summaries.merge({name: current_master(spark, out, name) for name in merged}, merged)
-    # A folder number of its own for each attempt: an unfinished version is never read or written again.
-    folder = os.path.join(out, "masters", f"version={time.time_ns()}")
+    folder = version_folder(masters)
     for name, table in merged.items():
         table.write.parquet(os.path.join(folder, name))
     merged = {name: spark.read.parquet(os.path.join(folder, name)) for name in merged}
@@ -93,7 +83,7 @@ def write_masters(spark: SparkSession, out: str, run: ProductRun, values: DataFr
     ids = spark.read.parquet(ident_path).select(*IDENTITY, "g_product_id", "g_product_cd")
     for name, table in summaries.masters(merged, ids).items():
         table.write.parquet(os.path.join(folder, name))
-    _complete(spark, folder)
+    complete(spark, folder)
     return added
 
 
@@ -114,13 +104,14 @@ def run_pipeline(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     )
 
     # cleanse
-    written["cleansed_attr"] = _append_new(spark, cleanse_records(t), p["cleansed_attr"], ["file_id", "line_no", "attr_cd", "attr_seq"])
-    cleansed = spark.read.parquet(p["cleansed_attr"]).join(t.files.select("file_id"), "file_id", "left_semi")
+    store = AttributeStore(spark, p["cleansed_attr"])
+    written["cleansed_attr"] = store.run(t)
+    cleansed = store.table().join(t.files.select("file_id"), "file_id", "left_semi")
 
     # merge
     masters = AttributeMasters(t)
     run = masters.run
-    written["product_ident"] = write_masters(spark, out, run, masters.values(), p["product_ident"])
+    written["product_ident"] = write_masters(spark, out, run, graded_values(cleansed, t), p["product_ident"])
 
     # errors of every stage, keyed by error_id
     cleanse_errors = cleansed.filter(F.col("quality_status") != "OK").select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +91,15 @@ class Tables:
                 self._frames[name] = self.spark.read.parquet(path)
         return self._frames[name]
 
+    def optional(self, name: str) -> DataFrame | None:
+        """A table that a folder need not have; None if it is missing."""
+        try:
+            return self.read(name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEED_TABLES or name in RULE_TABLES:
             return self.read(name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions.text import embedded_code
 from goldleaf.operators.files import batch_register
-from goldleaf.plans import attributes, jobs, matching
+from goldleaf.plans import attributes, cleansing, jobs, matching, stored_attributes
 from tests.conftest import data_dir
 
 DATASETS = ["sf0.001", "odd"]
@@ -17,7 +17,7 @@ KEY = ["file_id", "line_no", "attr_cd"]
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_cleansing_grades_every_staged_attribute_once(spark, dataset):
     root = data_dir(dataset)
-    cleansed = attributes.product_cleanse(spark, root).cache()
+    cleansed = cleansing.product_cleanse(spark, root).cache()
     staged = jobs.product_feed_ingest(spark, root)
     assert {r.quality_status for r in cleansed.select("quality_status").distinct().collect()} <= {"OK", "WARN", "NG"}
     # every staged attribute is graded; single-value attributes exactly once (lookups add no rows)
@@ -28,9 +28,9 @@ def test_cleansing_grades_every_staged_attribute_once(spark, dataset):
     ng = cleansed.filter(F.col("quality_status") == "NG")
     assert ng.filter(F.col("value_cd").isNotNull() & ~F.col("attr_cd").startswith("CATEGORY")).count() == 0
     # the gate drops NG attributes only
-    gate = attributes.quality_gate(spark, root)
+    gate = cleansing.quality_gate(spark, root)
     assert gate.count() == cleansed.count() - ng.count()
-    counts = attributes.cleanse_counts(spark, root).collect()
+    counts = cleansing.cleanse_counts(spark, root).collect()
     assert all(r.read == r.ok + r.warn + r.ng for r in counts)
     assert sum(r.read for r in counts) == cleansed.count()
     cleansed.unpersist()
@@ -40,10 +40,10 @@ def test_cleansing_grades_every_staged_attribute_once(spark, dataset):
 def test_writeback_keeps_every_staged_key_and_pending_rows_have_no_value(spark, dataset):
     root = data_dir(dataset)
     staged = jobs.product_feed_ingest(spark, root).select(*KEY, "attr_seq")
-    written = attributes.attr_writeback(spark, root)
+    written = stored_attributes.attr_writeback(spark, root)
     assert staged.join(written, [*KEY, "attr_seq"], "left_anti").count() == 0
     assert written.groupBy(*KEY, "attr_seq").count().filter(F.col("count") > 1).count() == 0
-    pending = attributes.attr_pending(spark, root)
+    pending = stored_attributes.attr_pending(spark, root)
     assert pending.filter(F.col("quality_status") == "OK").filter(F.col("attr_cd").isin("PRODUCT_CD", "CATALOG_DESC")).count() == 0
 
 
