@@ -155,41 +155,6 @@ def matcher_cascade(records: DataFrame, t: Tables, attr_cd: str = "BRAND") -> Da
     return r.select("file_id", "line_no", brand.alias("g_brand_id"), policy.alias("policy_id"))
 
 
-# ---------------------------------------------------------------- synonyms
-
-
-def synonym_dictionary(t: Tables) -> DataFrame:
-    """Weighted spellings of brands and list items, derived from the dictionaries.
-
-    Each canonical entry contributes its name or label (weight 1.0), its
-    width- and case-folded form (0.9) and its code (0.8). A spelling shared
-    by several entries resolves to the highest weight, then the lowest id.
-    """
-    brands = t.small("brand_dim").filter(F.col("is_active"))
-    items = t.small("list_items").filter(F.col("is_active"))
-    b = brands.select(
-        F.lit("BRAND").alias("kind"), F.col("g_brand_id").alias("entry_id"), F.col("g_brand_cd").alias("entry_cd"),
-        F.explode(F.array(
-            F.struct(F.col("g_brand_nm").alias("spelling"), F.lit(1.0).alias("weight")),
-            F.struct(fold_label("g_brand_nm").alias("spelling"), F.lit(0.9).alias("weight")),
-            F.struct(F.col("g_brand_cd").alias("spelling"), F.lit(0.8).alias("weight")),
-        )).alias("s"),
-    )
-    i = items.select(
-        F.col("g_list_group_cd").alias("kind"), F.col("g_list_item_id").alias("entry_id"), F.col("g_item_cd").alias("entry_cd"),
-        F.explode(F.array(
-            F.struct(F.col("g_item_label").alias("spelling"), F.lit(1.0).alias("weight")),
-            F.struct(fold_label("g_item_label").alias("spelling"), F.lit(0.9).alias("weight")),
-            F.struct(F.col("g_item_cd").alias("spelling"), F.lit(0.8).alias("weight")),
-        )).alias("s"),
-    )
-    syn = b.unionByName(i).select("kind", "entry_id", "entry_cd", F.col("s.spelling").alias("spelling"), F.col("s.weight").alias("weight"))
-    return syn.groupBy("kind", "spelling").agg(
-        F.max_by(F.struct("entry_id", "entry_cd", "weight"), F.struct(F.col("weight"), -F.col("entry_id"))).alias("best"),
-        F.count(F.lit(1)).alias("candidates"),
-    ).select("kind", "spelling", "best.entry_id", "best.entry_cd", "best.weight", "candidates")
-
-
 # ---------------------------------------------------------------- colour tokens
 
 

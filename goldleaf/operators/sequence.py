@@ -82,3 +82,19 @@ def carry_forward(
         *df.columns,
         *[F.coalesce(F.col(f"_lp_{v}"), F.col(f"_ci_{v}")).alias(f"{prefix}{v}") for v in values],
     )
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, name: str, parts: int | None = None) -> DataFrame:
+    """For every row, the sum of ``value`` over its key's rows up to and including it, in ``order``.
+
+    Summed inside each range partition first and then over the partitions
+    before it, so a key with a large share of all rows is never in one task.
+    Keys must not be null.
+    """
+    fixed = materialize(df.repartitionByRange(_parts(df, parts), *keys, *order)).withColumn("_seg", F.spark_partition_id())
+    inside = Window.partitionBy("_seg", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    segments = fixed.groupBy("_seg", *keys).agg(F.sum(value).alias("_sum"))
+    before = segments.select("_seg", *keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    local = fixed.withColumn("_own", F.sum(value).over(inside)).join(before, ["_seg", *keys])
+    return local.select(*df.columns, (F.col("_own") + F.col("_before")).alias(name))

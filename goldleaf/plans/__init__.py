@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 from collections.abc import Callable
 
-JOB_MODULES = ("jobs", "events", "dictionaries", "matching", "attributes", "reports", "constraints", "stored", "cleansing", "stored_attributes", "graded")
+JOB_MODULES = ("jobs", "events", "dictionaries", "matching", "attributes", "reports", "constraints", "stored", "cleansing", "stored_attributes", "graded", "suggestions", "catalogue")
 
 
 def find_job(name: str) -> Callable:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.operators import events as ev_ops
+from goldleaf.operators import movements
 from goldleaf.plans.jobs import open_tables
 
 
@@ -54,3 +55,20 @@ def duplicate_event_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Event records delivered more than once, with their number of copies."""
     return ev_ops.duplicate_deliveries(open_tables(spark, root).stock_event_feed)
 
+
+
+def stock_reversal(spark: SparkSession, root: str) -> DataFrame:
+    """Each cancellation with the stock movement it cancels."""
+    return movements.reversals(ev_ops.cleansed_events(open_tables(spark, root)))
+
+
+def net_stock_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Stock balances net of cancelled movements."""
+    events = ev_ops.cleansed_events(open_tables(spark, root))
+    return movements.net_balance(events, movements.reversals(events))
+
+
+def product_lifecycle_state(spark: SparkSession, root: str) -> DataFrame:
+    """The transfer, repair, reservation and consignment state of each product."""
+    events = ev_ops.cleansed_events(open_tables(spark, root))
+    return movements.lifecycle_state(events, movements.reversals(events))

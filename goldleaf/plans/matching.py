@@ -89,38 +89,3 @@ def material_values(spark: SparkSession, root: str) -> DataFrame:
 def single_value_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """One material value elected per record; the other usable values demoted to WARN."""
     return matching.single_value_reconcile(material_values(spark, root))
-
-
-def synonym_match(spark: SparkSession, root: str) -> DataFrame:
-    """Brand labels and list labels of every record matched through weighted synonyms.
-
-    Synonyms of each canonical entry are its name, its folded name and its
-    code, weighted 1.0, 0.9 and 0.8. A label is looked up as sent and then
-    folded; the higher weight wins.
-    """
-    t = open_tables(spark, root)
-    syn = matching.synonym_dictionary(t)
-    syn = t.hint(syn, "brand_dim", "list_items")
-    feed = t.product_feed
-    labels = F.array(
-        F.struct(F.lit("BRAND").alias("kind"), F.lit("BRAND").alias("attr_cd"), clean("brand_nm").alias("label")),
-        F.struct(F.lit("GENDER").alias("kind"), F.lit("GENDER").alias("attr_cd"), clean("gender_2").alias("label")),
-        F.struct(F.lit("PURCHASE_RANK").alias("kind"), F.lit("PURCHASE_RANK").alias("attr_cd"), clean("purchase_rank_nm").alias("label")),
-        F.struct(F.lit("SALES_RANK").alias("kind"), F.lit("SALES_RANK").alias("attr_cd"), clean("sales_rank_nm").alias("label")),
-    )
-    rows = feed.select("file_id", "line_no", F.inline(labels)).filter(F.col("label").isNotNull())
-    rows = rows.withColumn("folded", matching.fold_label("label"))
-    exact = syn.select(F.col("kind").alias("_k1"), F.col("spelling").alias("_s1"),
-                       F.struct("entry_id", "entry_cd", "weight").alias("_e1"))
-    folded = syn.select(F.col("kind").alias("_k2"), F.col("spelling").alias("_s2"),
-                        F.struct("entry_id", "entry_cd", "weight").alias("_e2"))
-    j = rows.join(exact, (rows.kind == exact._k1) & (rows.label == exact._s1), "left")
-    j = j.join(folded, (j.kind == folded._k2) & (j.folded == folded._s2), "left")
-    best = F.when(
-        F.col("_e1").isNotNull() & (F.col("_e2").isNull() | (F.col("_e1.weight") >= F.col("_e2.weight"))), F.col("_e1")
-    ).otherwise(F.col("_e2"))
-    return j.select(
-        "file_id", "line_no", "attr_cd", "label",
-        best["entry_id"].alias("entry_id"), best["entry_cd"].alias("entry_cd"),
-        best["weight"].cast("decimal(4,2)").alias("weight"),
-    )

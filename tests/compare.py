@@ -14,6 +14,7 @@ import pandas as pd
 TABLES = (
     "feed_files", "product_feed", "stock_event_feed", "companies", "brand_dim", "brand_crosswalk",
     "category_dim", "category_crosswalk", "list_items", "attr_crosswalk", "attr_definitions", "cleanse_policies",
+    "synonyms", "column_rules", "master_records", "master_attrs",
 )
 
 

@@ -92,13 +92,3 @@ def test_embedded_code(spark):
     rows = [('{"g_brand_cd":"B1","brand_cd":"x"}',), ('{"brand_cd":"B2"}',), (" B3 ",), ("{}",), (None,), ("　",)]
     got = [r.c for r in spark.createDataFrame(rows, "v string").select(embedded_code("v", "brand").alias("c")).collect()]
     assert got == ["B1", "B2", "B3", None, None, None]
-
-
-def test_synonym_matches_point_at_active_entries(spark):
-    root = data_dir("odd")
-    out = matching.synonym_match(spark, root)
-    weights = {float(r.weight) for r in out.select("weight").distinct().collect() if r.weight is not None}
-    assert weights <= {1.0, 0.9, 0.8}
-    brands = spark.read.parquet(f"{root}/brand_dim.parquet").filter("is_active").select(F.col("g_brand_id").alias("entry_id"))
-    hits = out.filter((F.col("attr_cd") == "BRAND") & F.col("entry_id").isNotNull())
-    assert hits.join(brands, "entry_id", "left_anti").count() == 0
