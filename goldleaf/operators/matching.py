@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions.text import clean, fold_width, upper_invariant, utrim
+from goldleaf.operators.spelling import near_spellings
+from goldleaf.session import materialize
 from goldleaf.sources.tables import Tables
 
 COLOR_OUTPUT_EMPTY = "COLOR_OUTPUT_EMPTY"
@@ -75,41 +77,17 @@ def _substrings_of_length(text: Column, size: int) -> Column:
 # ---------------------------------------------------------------- edit distance
 
 
-def _deletion_keys(c: Column) -> Column:
-    """The string itself and every string with one character deleted."""
-    n = F.length(c)
-    dels = F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.concat(c.substr(F.lit(1), i - 1), c.substr(i + 1, n)),
-    )
-    return F.array_distinct(F.concat(F.array(c), F.when(n > 0, dels).otherwise(F.array().cast("array<string>"))))
-
-
 def fuzzy_match(feed: DataFrame, t: Tables, max_distance: int = 1) -> DataFrame:
-    """Brand labels matched to the closest canonical brand within one edit.
+    """Brand labels matched to the closest canonical brand within ``max_distance`` edits.
 
-    Candidates come from an equi-join on one-deletion neighbourhoods: two
-    strings within one edit always share a key (the string itself or a
-    one-character deletion), so only plausible pairs are ever compared; the
-    exact Levenshtein distance then decides. Distinct labels are matched
-    once and joined back.
+    Distinct labels are matched once, against brands that share a segment with
+    them, and joined back.
     """
-    if max_distance != 1:
-        raise ValueError("deletion-neighbourhood blocking covers distance 1")
-    brands = t.small("brand_dim").filter(F.col("is_active")).select(
-        "g_brand_id", upper_invariant("g_brand_nm").alias("_bn")
-    )
-    bkeys = t.hint(brands.select("g_brand_id", "_bn", F.explode(_deletion_keys(F.col("_bn"))).alias("_key")), "brand_dim")
-    rows = feed.filter(clean("brand_nm").isNotNull()).withColumn("_label", upper_invariant(utrim("brand_nm")))
-    labels = rows.select("_label").distinct()
-    lkeys = labels.select("_label", F.explode(_deletion_keys(F.col("_label"))).alias("_key"))
-    cand = lkeys.join(bkeys, "_key").select("_label", "g_brand_id", F.levenshtein("_label", "_bn").alias("distance"))
-    cand = cand.filter(F.col("distance") <= max_distance).dropDuplicates(["_label", "g_brand_id"])
-    best = cand.groupBy("_label").agg(
-        F.min_by(F.struct("distance", "g_brand_id"), F.struct("distance", "g_brand_id")).alias("b")
-    )
-    out = rows.join(best, "_label", "left")
-    return out.select("file_id", "line_no", F.col("b.g_brand_id").alias("g_brand_id"), F.col("b.distance").cast("int").alias("distance"))
+    brands = t.small("brand_dim").filter(F.col("is_active")).select(F.col("g_brand_id").alias("id"), upper_invariant("g_brand_nm").alias("name"))
+    rows = feed.filter(clean("brand_nm").isNotNull()).withColumn("label", upper_invariant(utrim("brand_nm")))
+    near = near_spellings(rows.select("label").distinct(), brands, max_distance)
+    best = t.bounded(materialize(near.groupBy("label").agg(F.min(F.struct("distance", "id")).alias("best"))))
+    return rows.join(best, "label", "left").select("file_id", "line_no", F.col("best.id").alias("g_brand_id"), F.col("best.distance").alias("distance"))
 
 
 # ---------------------------------------------------------------- cascades

@@ -347,13 +347,20 @@ def test_token_scan_takes_the_longest_token_in_any_case(spark):
     assert got[(5, 0)] == (None, "nothing here")
 
 
-def test_long_category_chains_and_cycles_are_walked_to_the_end(spark):
-    from goldleaf.operators.audit import category_paths
-
-    rows = [(i, i - 1 if i > 1 else None) for i in range(1, 81)] + [(100, 101), (101, 100), (200, 999)]
-    got = {r.g_category_id: (r.depth, r.broken) for r in category_paths(spark.createDataFrame(rows, "g_category_id long, g_category_id_parent long")).collect()}
-    assert got[80] == (80, False) and got[1] == (1, False)
-    assert got[100] == (2, False) and got[200] == (1, True)
+def test_long_category_chains_and_cycles_are_walked_to_the_end_in_few_rounds(spark, monkeypatch):
+    from goldleaf.operators import audit
+
+    rounds = []
+    store = audit.materialize
+    monkeypatch.setattr(audit, "materialize", lambda table: rounds.append(1) or store(table))
+    rows = [(i, i - 1 if i > 1 else None) for i in range(1, 1001)]
+    rows += [(2001, 2002), (2002, 2001), (2003, 2002), (3001, 9999), (3002, 3001), (4001, 4001), (5001, 5002), (5002, 5003), (5003, 5001), (5004, 5001)]
+    got = {r.g_category_id: (r.path, r.depth, r.broken) for r in audit.category_paths(spark.createDataFrame(rows, "g_category_id long, g_category_id_parent long")).collect()}
+    assert len(got) == len(rows) and len(rounds) <= 11
+    assert all(got[i] == (list(range(1, i + 1)), i, False) for i in range(1, 1001))
+    assert got[2001] == ([2002, 2001], 2, False) and got[2003] == ([2001, 2002, 2003], 3, False)
+    assert got[3001] == ([3001], 1, True) and got[3002] == ([3001, 3002], 2, True) and got[4001] == ([4001], 1, False)
+    assert got[5001] == ([5003, 5002, 5001], 3, False) and got[5004] == ([5003, 5002, 5001, 5004], 4, False)
 
 
 def test_prices_are_judged_after_rounding(spark):
@@ -391,6 +398,20 @@ def test_listed_files_are_read_whatever_their_path(spark, tmp_path):
     assert sorted((r.file_id, r.line_no, r.a) for r in rows) == [(i, n, v) for i in range(4) for n, v in ((1, "1"), (2, "3"))]
 
 
+@pytest.mark.parametrize("charset", ["UTF-8", "SHIFT-JIS", "EUC-JP"])
+def test_a_listed_file_is_never_lost(spark, tmp_path, charset):
+    from pyspark.errors import PySparkException
+
+    path = tmp_path / "one.csv"
+    path.write_text("a,b\n1,商品\n", encoding=charset)
+    columns = "file_id long, file_path string, charset string, delimiter string, header_row_index int"
+    found = read_delimited(spark, spark.createDataFrame([(1, str(path), charset, ",", 1)], columns), ["a", "b"]).collect()
+    assert [(r.file_id, r.b) for r in found] == [(1, "商品")]
+    other_spelling = f"file://{tmp_path}/../{tmp_path.name}/one.csv"
+    with pytest.raises(PySparkException, match="listed under another path"):
+        read_delimited(spark, spark.createDataFrame([(1, other_spelling, charset, ",", 1)], columns), ["a", "b"]).collect()
+
+
 def test_a_replayed_micro_batch_leaves_its_files_as_they_are(spark, tmp_path):
     from goldleaf.streaming.ingest import EventIngest
 
