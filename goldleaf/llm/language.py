@@ -86,7 +86,7 @@ def fit_languages(labelled: DataFrame, pieces: str, id_column: str = "doc_id", d
     ``pieces`` is the path of a sentencepiece model that gives the vocabulary.
     """
     vocabulary, _ = sentencepiece_vocabulary(pieces)
-    labelled = labelled.where("lang is not null and text is not null")
+    labelled = labelled.select(id_column, "lang", "text").where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count()
     share = F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) * F.col("count") < F.lit(1_000_000 * documents)
     sample = labelled.join(F.broadcast(sizes), "lang").where(share).select("lang", "text")

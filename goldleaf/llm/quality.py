@@ -146,11 +146,24 @@ def train(features: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> Netwo
     return Network(*fixed, *learned)
 
 
+UNTRAINED = Network(
+    np.zeros(FEATURES), np.ones(FEATURES), np.zeros((FEATURES, HIDDEN)), np.zeros(HIDDEN),
+    np.zeros((HIDDEN, GATES)), np.zeros((HIDDEN, GATES)), np.zeros(GATES), np.zeros(HIDDEN), np.zeros(1),
+)
+
+# Documents are sampled by a hash of their id, out of so many.
+HASHES = 1 << 53
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", sample: int = TRAINING_DOCUMENTS) -> Network:
-    """A network learned from documents with a ``quality`` of 0 or 1 in ``labels``; other labels are left out."""
+    """A network learned from documents with a ``quality`` of 0 or 1 in ``labels``; other labels are left out.
+
+    Without a labelled document there is nothing to learn, and the network
+    scores every text 0.5.
+    """
     labels = labels.where("quality in (0, 1)").select(id_column, "quality")
-    share = 1_000_000 * sample // max(1, labels.count())
-    chosen = labels.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < share)  # about ``sample`` rows
+    share = min(HASHES, HASHES * sample // max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64(id_column), F.lit(HASHES)) < share)  # about ``sample`` rows
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,10 +172,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
                 own = [x.ravel() for x in np.split(features, np.cumsum(counts)[:-1])]
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("quality"), pa.array(own, pa.list_(pa.float64()))], names=["id", "quality", "features"])
 
-    rows = documents.join(F.broadcast(chosen), id_column).select(F.col(id_column).alias("id"), F.col("quality").cast("int").alias("quality"), "text")
+    rows = documents.select(id_column, "text").join(F.broadcast(chosen), id_column).select(F.col(id_column).alias("id"), F.col("quality").cast("int").alias("quality"), "text")
     found = rows.mapInArrow(described, f"id {dict(documents.dtypes)[id_column]}, quality int, features array<double>").toPandas()
     if len(found) == 0:
-        raise ValueError("no labelled document to learn quality from")
+        return UNTRAINED
     found = found.sort_values(["id", "quality"], kind="stable")
     counts = found["features"].map(len).to_numpy() // FEATURES
     return train(np.concatenate(found["features"].to_list()).reshape(-1, FEATURES), counts, found["quality"].to_numpy(float))
