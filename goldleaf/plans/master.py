@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions.text import clean, product_code
-from goldleaf.functions.values import master_price, number_grade, parse_number, price_overflows
+from goldleaf.functions.values import master_price, number_grade, parse_number, parse_timestamp, price_overflows
 from goldleaf.operators.ingest import product_records
 from goldleaf.operators.lookups import (
     category_donors,
@@ -28,6 +28,7 @@ from goldleaf.operators.lookups import (
 )
 from goldleaf.operators.sequence import carry_forward, dense_number
 from goldleaf.session import materialize
+from goldleaf.sources.layout import cells_of
 from goldleaf.sources.tables import Tables
 
 FIXED_COL_UPDATE_FAILED = "FIXED_COL_UPDATE_FAILED"
@@ -314,23 +315,41 @@ class ProductRun:
         return agg.select(*MODEL, F.map_from_entries(kept).alias("provenance"))
 
 
+# Master columns whose value is resolved, with the expression; others take their attribute's own value.
+RESOLVED_TARGETS = {
+    "source_product_cd": "source_product_cd",
+    "source_product_management_cd": "source_product_management_cd",
+    "g_brand_id": "g_brand_id",
+    "g_category_id": "leaf_category_id",
+    "display_price_incl_tax": "price",
+    "new_used_kbn_cd": "if(nu_grade = 'OK', nu_item_cd, null)",
+    "currency_cd": "currency_cd",
+}
+
+
+def own_value(attr_cd: str, data_type: str) -> F.Column:
+    """An attribute's first non-blank cell, as the type of its definition."""
+    cells = [clean(r.column) for r in cells_of(attr_cd)]
+    value = F.coalesce(*cells) if cells else F.lit(None).cast("string")
+    if data_type.upper() == "NUM":
+        return master_price(parse_number(value))
+    return parse_timestamp(value) if data_type.upper() in ("DATE", "TIMESTAMPTZ") else value
+
+
 def golden_pivot_rows(t: Tables) -> DataFrame:
-    """Promoted attributes of every keyed record as master columns."""
-    rec = keyed(product_records(t, accepted_only=False))
-    rec = rec.filter(F.col("source_product_cd").isNotNull())
-    rec = resolve_record_values(rec, t)
-    rec = resolve_currency(rec, t)
-    return rec.select(
-        "file_id",
-        "line_no",
-        "source_product_cd",
-        "source_product_management_cd",
-        "g_brand_id",
-        F.col("leaf_category_id").alias("g_category_id"),
-        F.col("price").alias("display_price_incl_tax"),
-        F.when(F.col("nu_grade") == "OK", F.col("nu_item_cd")).alias("new_used_kbn_cd"),
-        "currency_cd",
-    )
+    """Promoted attributes of every keyed record as master columns.
+
+    The columns are those that active definitions name as their target, in
+    display order, so a new definition row adds a column.
+    """
+    rec = keyed(product_records(t, accepted_only=False)).filter(F.col("source_product_cd").isNotNull())
+    rec = resolve_currency(resolve_record_values(rec, t), t)
+    promoted = t.read("attr_definitions").filter("is_active and is_golden_product and target_column is not null").orderBy("attr_sort_no", "attr_id")
+    columns = {}
+    for d in promoted.select("target_column", "attr_cd", "data_type").collect():
+        resolved = RESOLVED_TARGETS.get(d.target_column)
+        columns.setdefault(d.target_column, F.expr(resolved) if resolved else own_value(d.attr_cd, d.data_type))
+    return rec.select("file_id", "line_no", *[value.alias(name) for name, value in columns.items()])
 
 
 __all__ = ["ProductRun", "golden_pivot_rows", "parse_number", "UPSERT_KEY_MISSING"]

@@ -24,6 +24,7 @@ folder changes nothing. A failed run leaves the version before it in place.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,9 @@ from goldleaf.plans.attributes import AttributeMasters, merge_counts
 from goldleaf.plans.graded import graded_values
 from goldleaf.plans.jobs import open_tables
 from goldleaf.plans.master import IDENTITY, ProductRun, number_identities
+from goldleaf.plans.stored import ruled_feed, ruled_rejects
 from goldleaf.plans.stored_attributes import AttributeStore
+from goldleaf.session import materialize
 from goldleaf.sources.versions import complete, complete_versions, version_folder
 
 
@@ -87,9 +90,21 @@ def write_masters(spark: SparkSession, out: str, run: ProductRun, values: DataFr
     return added
 
 
-def run_pipeline(spark: SparkSession, root: str, out: str) -> dict[str, int]:
-    """Run ingest, cleanse and merge over the landing folder ``root``; write tables under ``out``."""
+def run_pipeline(spark: SparkSession, root: str, out: str, by_column_rules: bool = False) -> dict[str, int]:
+    """Run ingest, cleanse and merge over the landing folder ``root``; write tables under ``out``.
+
+    With ``by_column_rules`` the product feed is read as each company's column
+    rules say, and what they reject is written with the other errors.
+    """
     t = open_tables(spark, root)
+    rejects = []
+    if by_column_rules:
+        line = F.concat(F.lit("line:"), F.col("line_no"))
+        rejects = [materialize(ruled_rejects(t)).select(
+            F.concat_ws(":", F.col("file_id").cast("string"), F.lit("COLUMN_RULES"), line).alias("error_id"), "file_id", F.lit("INGEST").alias("step"),
+            line.alias("record_ref"), "error_cd", F.concat_ws(",", "attributes").alias("raw_fragment"),
+        )]
+        t = t.with_frames(product_feed=materialize(ruled_feed(t)))
     p = {name: os.path.join(out, name) for name in (
         "batch_run", "record_error", "staged_attr", "staged_event", "cleansed_attr", "product_ident",
     )}
@@ -125,7 +140,7 @@ def run_pipeline(spark: SparkSession, root: str, out: str) -> dict[str, int]:
         F.col("first_file_id").alias("file_id"), F.lit("UPSERT").alias("step"),
         F.concat_ws(":", *IDENTITY).alias("record_ref"), "error_cd", F.lit(None).cast("string").alias("raw_fragment"),
     )
-    errors = ingest.error_quarantine(t).unionByName(cleanse_errors).unionByName(upsert_errors)
+    errors = reduce(DataFrame.unionByName, [ingest.error_quarantine(t), cleanse_errors, upsert_errors, *rejects])
     written["record_error"] = _append_new(spark, errors, p["record_error"], ["error_id"])
 
     # batches with a status per stage
