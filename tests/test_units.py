@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from goldleaf.functions.text import WHITESPACE, clean, standardize, utrim
-from goldleaf.functions.values import date_grade, number_grade
+from goldleaf.functions.values import DATE_FORMATS, date_grade, first_timestamp, number_grade
 from goldleaf.operators.matching import token_route
 from goldleaf.operators.merge import dimension_upsert
 from goldleaf.operators.sequence import carry_forward, dense_number
@@ -422,3 +422,12 @@ def test_a_replayed_micro_batch_leaves_its_files_as_they_are(spark, tmp_path):
     files = {p.name for p in tmp_path.rglob("*.parquet")}
     ingest.process(feed, 0)
     assert files and {p.name for p in tmp_path.rglob("*.parquet")} == files
+
+
+def test_only_fitting_time_layouts_are_tried_and_none_is_missed(spark):
+    texts = ["2024/1/2", "2024/01/02 3:04", "2024/1/2 3:04:05", "2024-1-2", "2024-01-02 03:04", "20240102", "01/02/2024", "2024年1月2日", "2024/1", "+12024/1/2", "-2024-1-2", "2024/2/30", "2024.1.2", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    every = F.coalesce(*[F.try_to_timestamp("t", F.lit(f)).cast("timestamp_ntz") for f in DATE_FORMATS])
+    found = rows.select(first_timestamp(F.col("t"), DATE_FORMATS).cast("string").alias("found"), every.cast("string").alias("wanted")).collect()
+    assert [r.found for r in found] == [r.wanted for r in found]
+    assert sum(r.found is not None for r in found) >= 9
