@@ -225,6 +225,13 @@ def test_licence_notices(spark):
     assert [i for i, r in found.items() if r.licence is not None] == [60, 61] or {i for i, r in found.items() if r.licence} == {60, 61}
 
 
+def test_licences_are_learned_from_all_paragraphs(spark):
+    texts = [f"the work is here\nand in the {'work' if i % 2 else 'source'} {i}\nReleased under the MIT License." for i in range(1500)]
+    plain = licences.plain_paragraphs(documents(spark, texts), "doc_id").collect()
+    assert sum(r.learned + r.held for r in plain) == 3000
+    assert sorted(r.learned + r.held for r in plain) == [750, 750, 1500]
+
+
 def odd_vectors(spark, n: int = 700):
     x = np.random.default_rng(0).normal(size=(n, 12)).astype(np.float32)
     x[200:260] = x[200]
